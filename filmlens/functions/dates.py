@@ -15,14 +15,14 @@ RELEASE_DATE_FORMATS: tuple[str, ...] = (
 
 def parse_date(c: Column, formats: Sequence[str] = RELEASE_DATE_FORMATS) -> Column:
     """Date read by the first format that reads the whole value, else NULL."""
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def matched_format(c: Column, formats: Sequence[str] = RELEASE_DATE_FORMATS) -> Column:
     """Pattern of the first format that reads the value, NULL if none does."""
     expr = None
     for f in formats:
-        hit = F.try_to_date(c, F.lit(f)).isNotNull()
+        hit = F.try_to_date(c, f).isNotNull()
         expr = F.when(hit, F.lit(f)) if expr is None else expr.when(hit, F.lit(f))
     return expr
 
