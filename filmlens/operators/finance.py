@@ -1,4 +1,4 @@
-"""Finance analyses over the financial subset (one row per film with ROI, decade, tier)."""
+"""Finance analyses over the financial subset (one row per film with F.col("roi"), decade, tier)."""
 
 from __future__ import annotations
 
@@ -10,26 +10,25 @@ from pyspark.sql import functions as F
 from filmlens.functions import finance as fin
 from filmlens.functions.dates import month_of_text, year_of_text
 
-ROI = F.col("roi")
 
 
 def _roi_measures():
     return [F.count(F.lit(1)).cast("bigint").alias("films"),
-            fin.mean_roi(ROI).alias("mean_roi"),
-            fin.mean_roi_adjusted(ROI).alias("mean_roi_adjusted")]
+            fin.mean_roi(F.col("roi")).alias("mean_roi"),
+            fin.mean_roi_adjusted(F.col("roi")).alias("mean_roi_adjusted")]
 
 
 def roi_by_budget_tier(financials: DataFrame) -> DataFrame:
-    """Films, mean ROI raw and without unicorns, and unicorn, loser and winner counts per tier."""
+    """Films, mean F.col("roi") raw and without unicorns, and unicorn, loser and winner counts per tier."""
     return financials.groupBy("budget_tier").agg(
         *_roi_measures(),
-        F.count_if(ROI > fin.UNICORN_ROI).cast("bigint").alias("unicorns"),
-        F.count_if(ROI < 0).cast("bigint").alias("losers"),
-        F.count_if(ROI > fin.WINNER_ROI).cast("bigint").alias("winners"))
+        F.count_if(F.col("roi") > fin.UNICORN_ROI).cast("bigint").alias("unicorns"),
+        F.count_if(F.col("roi") < 0).cast("bigint").alias("losers"),
+        F.count_if(F.col("roi") > fin.WINNER_ROI).cast("bigint").alias("winners"))
 
 
 def roi_by_decade(financials: DataFrame) -> DataFrame:
-    """Decades ranked by mean ROI (ties by decade), with counts and the unicorn-free mean."""
+    """Decades ranked by mean F.col("roi") (ties by decade), with counts and the unicorn-free mean."""
     agg = financials.groupBy("decade").agg(*_roi_measures())
     # One row per decade: a handful of rows, so one window partition is fine.
     w = Window.orderBy(F.desc("mean_roi"), "decade")
@@ -37,7 +36,7 @@ def roi_by_decade(financials: DataFrame) -> DataFrame:
 
 
 def roi_by_tier_decade(financials: DataFrame, min_films: int = 10) -> DataFrame:
-    """Count and mean ROI per tier and decade; small cells are flagged."""
+    """Count and mean F.col("roi") per tier and decade; small cells are flagged."""
     agg = financials.groupBy("budget_tier", "decade").agg(*_roi_measures())
     return agg.withColumn("small_sample", F.col("films") < min_films)
 
@@ -46,9 +45,9 @@ def roi_risk_profile(financials: DataFrame) -> DataFrame:
     """Number and share of losers, winners and unicorns per tier."""
     agg = financials.groupBy("budget_tier").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"),
-        F.count_if(ROI < 0).cast("bigint").alias("losers"),
-        F.count_if(ROI > fin.WINNER_ROI).cast("bigint").alias("winners"),
-        F.count_if(ROI > fin.UNICORN_ROI).cast("bigint").alias("unicorns"))
+        F.count_if(F.col("roi") < 0).cast("bigint").alias("losers"),
+        F.count_if(F.col("roi") > fin.WINNER_ROI).cast("bigint").alias("winners"),
+        F.count_if(F.col("roi") > fin.UNICORN_ROI).cast("bigint").alias("unicorns"))
     def share(c):
         return F.try_divide(F.col(c).cast("double"), F.col("films"))
 
@@ -59,9 +58,9 @@ def roi_risk_profile(financials: DataFrame) -> DataFrame:
 
 def winners_vs_losers(financials: DataFrame, tier: str = "micro",
                       metrics: Sequence[str] = ("vote_average", "vote_count", "runtime")) -> DataFrame:
-    """Mean rating, votes and runtime of a tier's winners (ROI > 1000) and losers (ROI < 0)."""
+    """Mean rating, votes and runtime of a tier's winners (F.col("roi") > 1000) and losers (F.col("roi") < 0)."""
     t = financials.where(F.col("budget_tier") == tier)
-    win, lose = ROI > fin.WINNER_ROI, ROI < 0
+    win, lose = F.col("roi") > fin.WINNER_ROI, F.col("roi") < 0
     aggs = [F.count_if(win).alias("wn"), F.count_if(lose).alias("ln")]
     for i, m in enumerate(metrics):
         v = F.col(m).cast("double")
@@ -81,19 +80,19 @@ def with_month(df: DataFrame, name: str = "month") -> DataFrame:
 
 
 def release_month_performance(financials: DataFrame) -> DataFrame:
-    """Count, mean revenue and mean ROI per month, raw and without unicorns."""
+    """Count, mean revenue and mean F.col("roi") per month, raw and without unicorns."""
     m = with_month(financials)
     variants = m.withColumn("variant", F.explode(
-        F.when(ROI <= fin.UNICORN_ROI, F.array(F.lit("raw"), F.lit("adjusted"))).otherwise(F.array(F.lit("raw")))))
+        F.when(F.col("roi") <= fin.UNICORN_ROI, F.array(F.lit("raw"), F.lit("adjusted"))).otherwise(F.array(F.lit("raw")))))
     return variants.groupBy("variant", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"),
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
-        fin.mean_roi(ROI).alias("mean_roi"))
+        fin.mean_roi(F.col("roi")).alias("mean_roi"))
 
 
 def unicorn_films(financials: DataFrame, genres: DataFrame) -> DataFrame:
     """Unicorn films with release month and sorted genre names (repeats kept)."""
-    u = financials.where(ROI > fin.UNICORN_ROI)
+    u = financials.where(F.col("roi") > fin.UNICORN_ROI)
     g = (genres.join(u.select(F.col("id").alias("film_id")), "film_id", "left_semi")
                .groupBy("film_id").agg(F.sort_array(F.collect_list("genre_name")).alias("genres")))
     out = u.join(g, u["id"] == g["film_id"], "left")
@@ -125,7 +124,7 @@ def top_by_roi(financials: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_roi_per_month(financials: DataFrame, k: int = 5) -> DataFrame:
-    """Per month, the k films with the highest ROI (ties by id).
+    """Per month, the k films with the highest F.col("roi") (ties by id).
 
     ``row_number() <= k`` lets Spark insert a partial per-group limit before
     the shuffle, so each month moves at most k rows per input partition.
@@ -141,11 +140,11 @@ def roi_by_language(financials: DataFrame) -> DataFrame:
     return financials.groupBy("original_language").agg(
         *_roi_measures(),
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
-        F.count_if(ROI < 0).cast("bigint").alias("losers"))
+        F.count_if(F.col("roi") < 0).cast("bigint").alias("losers"))
 
 
 def roi_by_tier_genre(financials: DataFrame, genres: DataFrame) -> DataFrame:
-    """Count and mean ROI per tier and genre; a film counts once per genre."""
+    """Count and mean F.col("roi") per tier and genre; a film counts once per genre."""
     fg = genres.select(F.col("film_id").alias("id"), "genre_name").distinct()
     j = financials.select("id", "budget_tier", "roi").join(fg, "id")
     return j.groupBy("budget_tier", "genre_name").agg(*_roi_measures())
@@ -161,14 +160,14 @@ def tier_ranking(financials_by_floor: DataFrame) -> DataFrame:
 
 
 def approx_roi_quantiles(financials: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact film count and approximate median and 90th percentile ROI per tier.
+    """Exact film count and approximate median and 90th percentile F.col("roi") per tier.
 
     ``percentile_approx`` keeps a bounded sketch per tier and merges sketches
     map-side, so a tier holding most films costs no more than a small one.
     """
     return financials.groupBy("budget_tier").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"),
-        F.percentile_approx(ROI, [0.5, 0.9], accuracy).alias("q")
+        F.percentile_approx(F.col("roi"), [0.5, 0.9], accuracy).alias("q")
     ).select("budget_tier", "films", F.col("q")[0].alias("median_roi"), F.col("q")[1].alias("p90_roi"))
 
 

@@ -9,7 +9,6 @@ from filmlens.functions import finance as fin
 from filmlens.functions.dates import review_timestamp
 from filmlens.operators.linking import film_genre_links, in_reception
 
-DELTA = F.col("critic_audience_delta")
 
 
 def _film_genre_set(genres: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def divergence_by_genre(cohort: DataFrame, genres: DataFrame) -> DataFrame:
     return j.groupBy("genre_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"),
         F.avg("tomatometer").alias("mean_tomatometer"), F.avg("audience_score").alias("mean_audience_score"),
-        F.avg(DELTA).alias("mean_delta"))
+        F.avg(F.col("critic_audience_delta")).alias("mean_delta"))
 
 
 def divergence_vs_revenue(cohort: DataFrame, financials: DataFrame, genres: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def divergence_vs_revenue(cohort: DataFrame, financials: DataFrame, genres: Data
               .join(financials.select("id", "roi"), "id") \
               .join(_film_genre_set(genres).where(F.col("genre_name") != "Horror"), "id")
     return f.groupBy("genre_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("films"), F.avg(DELTA).alias("mean_delta"),
+        F.count(F.lit(1)).cast("bigint").alias("films"), F.avg(F.col("critic_audience_delta")).alias("mean_delta"),
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
         fin.mean_roi(F.col("roi")).alias("mean_roi"))
 
@@ -39,7 +38,7 @@ def extreme_divergence(cohort: DataFrame, genres: DataFrame, k: int = 5) -> Data
     """Per genre, the k films with the largest |delta| (ties by id), sign kept."""
     j = cohort.select("id", "title", "tomatometer", "audience_score", "critic_audience_delta") \
               .join(_film_genre_set(genres), "id")
-    w = Window.partitionBy("genre_name").orderBy(F.desc(F.abs(DELTA)), F.asc("id"))
+    w = Window.partitionBy("genre_name").orderBy(F.desc(F.abs(F.col("critic_audience_delta"))), F.asc("id"))
     ranked = j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("genre_name", F.col("rank").cast("int"), "id", "title", "tomatometer",
                          "audience_score", "critic_audience_delta")
@@ -115,7 +114,7 @@ def geography_divergence(combined: DataFrame) -> DataFrame:
     return exploded.groupBy(F.col("dv.dimension").alias("dimension"), F.col("dv.value").alias("value"), "decade").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"),
         F.count_if(rec).cast("bigint").alias("reception_films"),
-        F.avg(F.when(rec, DELTA)).alias("mean_delta"),
+        F.avg(F.when(rec, F.col("critic_audience_delta"))).alias("mean_delta"),
         F.avg(F.when(rec, F.col("tomatometer"))).alias("mean_tomatometer"),
         F.avg(F.when(rec, F.col("audience_score"))).alias("mean_audience_score"))
 
@@ -134,7 +133,7 @@ def divergence_roi_correlation(cohort: DataFrame, financials: DataFrame) -> Data
     variants = p.withColumn("variant", F.explode(
         F.when(F.col("roi") <= fin.UNICORN_ROI, F.array(F.lit("raw"), F.lit("adjusted"))).otherwise(F.array(F.lit("raw")))))
     agg = variants.groupBy("variant").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                                          pearson(DELTA, F.col("roi")).alias("r"))
+                                          pearson(F.col("critic_audience_delta"), F.col("roi")).alias("r"))
     t = F.when(F.col("r").isNotNull() & (F.abs(F.col("r")) < 1),
                F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r"))))
     # Both variants always appear, even when no film qualifies.
