@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from filmlens.functions.text import token_sorted
 from filmlens.session import shared_dir
@@ -50,7 +51,7 @@ def lcs_length_py(a: str, b: str) -> int:
     return len(a) - v.bit_count()
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(IntegerType())
 def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
     """LCS length of each pair of strings (NULL counts as '')."""
     out = np.fromiter((lcs_length_py(x or "", y or "") for x, y in zip(a, b)),
