@@ -43,7 +43,7 @@ def fit_sentiment(reviews: DataFrame) -> PipelineModel:
                              & ~is_held_out(F.col("reviewId")))
     train = labelled.select(F.col("reviewText").alias("text"),
                             (F.col("scoreSentiment") == "POSITIVE").cast("double").alias("label"))
-    lr = LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=text_features() + [lr]).fit(train)
 
 
