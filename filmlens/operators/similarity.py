@@ -34,15 +34,14 @@ from filmlens.functions.text import token_sorted
 from filmlens.session import shared_dir
 
 
-def lcs_length_py(a: str, b: str) -> int:
-    """Length of the longest common subsequence of two strings (bit-parallel)."""
-    if not a or not b:
-        return 0
-    if len(a) < len(b):
-        a, b = b, a
+def _masks(a: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for i, ch in enumerate(a):
         masks[ch] = masks.get(ch, 0) | (1 << i)
+    return masks
+
+
+def _lcs_with_masks(a: str, masks: dict[str, int], b: str) -> int:
     full = (1 << len(a)) - 1
     v = full
     for ch in b:
@@ -51,11 +50,25 @@ def lcs_length_py(a: str, b: str) -> int:
     return len(a) - v.bit_count()
 
 
+def lcs_length_py(a: str, b: str) -> int:
+    """Length of the longest common subsequence of two strings (bit-parallel)."""
+    if not a or not b:
+        return 0
+    return _lcs_with_masks(a, _masks(a), b)
+
+
 @F.pandas_udf(IntegerType())
 def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
-    """LCS length of each pair of strings (NULL counts as '')."""
-    out = np.fromiter((lcs_length_py(x or "", y or "") for x, y in zip(a, b)),
-                      dtype=np.int32, count=len(a))
+    """LCS length of each pair of strings (NULL counts as ''); bitmasks are built once per left string."""
+    cache: dict[str, dict[str, int]] = {}
+    out = np.zeros(len(a), dtype=np.int32)
+    for k, (x, y) in enumerate(zip(a, b)):
+        if not x or not y:
+            continue
+        m = cache.get(x)
+        if m is None:
+            m = cache[x] = _masks(x)
+        out[k] = _lcs_with_masks(x, m, y)
     return pd.Series(out)
 
 
@@ -98,7 +111,7 @@ def _prefixes(elems: DataFrame, freq: DataFrame, threshold: int) -> DataFrame:
     ranked = elems.join(freq, "e")
     w = Window.partitionBy("s", "blk").orderBy("df", "e")
     ranked = ranked.withColumn("r", F.row_number().over(w))
-    return ranked.where(F.col("r") <= _prefix_size(F.col("n"), threshold)).select("s", "blk", "n", "e")
+    return ranked.where(F.col("r") <= _prefix_size(F.col("n"), threshold)).select("s", "blk", "n", "e", "r")
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
@@ -114,19 +127,30 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     le, re_ = _elements(lstr), _elements(rstr)
     # Element frequency over both sides: rare elements make selective prefixes.
     freq = le.select("e").unionByName(re_.select("e")).groupBy("e").agg(F.count(F.lit(1)).alias("df"))
-    lp = _prefixes(le, freq, threshold).select(F.col("s").alias("ls"), "blk", F.col("n").alias("la"), "e")
-    rp = _prefixes(re_, freq, threshold).select(F.col("s").alias("rs"), "blk", F.col("n").alias("lb"), "e")
-    cand = lp.join(rp, ["e", "blk"]).select("ls", "rs", "blk", "la", "lb").distinct()
+    lp = _prefixes(le, freq, threshold).select(F.col("s").alias("ls"), "blk", F.col("n").alias("la"), "e",
+                                                F.col("r").alias("ra"))
+    rp = _prefixes(re_, freq, threshold).select(F.col("s").alias("rs"), "blk", F.col("n").alias("lb"), "e",
+                                                 F.col("r").alias("rb"))
+    joined = lp.join(rp, ["e", "blk"])
     if threshold > 0:
         # Length filter: a pair can only reach t when the shorter side is long enough.
-        cand = cand.where((F.col("la") * threshold <= F.col("lb") * (200 - threshold))
-                          & (F.col("lb") * threshold <= F.col("la") * (200 - threshold)))
+        joined = joined.where((F.col("la") * threshold <= F.col("lb") * (200 - threshold))
+                              & (F.col("lb") * threshold <= F.col("la") * (200 - threshold)))
+    # One row per pair, keeping the ranks of its first shared element (the same element is
+    # first in both strings, since ranks follow one global order).
+    cand = joined.groupBy("ls", "rs", "blk").agg(F.first("la").alias("la"), F.first("lb").alias("lb"),
+                                                 F.min("ra").alias("ra"), F.min("rb").alias("rb"))
+    if threshold > 0:
+        # Positional filter: every shared element sits at or after the first one in both strings,
+        # so the overlap (an upper bound of the LCS) is at most min(la - ra, lb - rb) + 1.
+        bound = F.least(F.col("la") - F.col("ra"), F.col("lb") - F.col("rb")) + 1
+        cand = cand.where(bound * 200 >= (F.col("la") + F.col("lb")) * threshold)
     scored = cand.withColumn("lcs", lcs_length(F.col("ls"), F.col("rs")))
     keep = (F.col("lcs") * 200 >= (F.col("la") + F.col("lb")) * threshold) if threshold > 0 else (F.col("lcs") > 0)
     return scored.where(keep).select("ls", "rs", "blk", "lcs", score_of(F.col("lcs"), F.col("la"), F.col("lb")).alias("score"))
 
 
-REVIEW_STAGES = (60, 40, 20, 0)
+REVIEW_STAGES = (60, 40, 0)
 
 
 def best_scores(left: DataFrame, right: DataFrame, threshold: int, down_to_zero: bool = False) -> DataFrame:
@@ -134,7 +158,7 @@ def best_scores(left: DataFrame, right: DataFrame, threshold: int, down_to_zero:
 
     Output: ls, blk, rs, score for every right string tied at the best score.
     With ``down_to_zero`` every left string gets its true best, however low:
-    strings without a pair at ``threshold`` are searched again at 60, 40, 20
+    strings without a pair at ``threshold`` are searched again at 60, 40
     and finally 'above 0', each stage only for strings still unresolved (each
     stage stays exact). Left strings whose every score is 0 are absent.
     """
