@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TEXT_FEATURES = 1 << 16
+TEXT_FEATURES = 1 << 14
 
 
 def text_features() -> list:
@@ -32,6 +32,13 @@ def text_features() -> list:
     ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a frame with fewer partitions than task slots (a few large files), so
+    iterative training uses every core; larger inputs keep their own partitioning."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def is_held_out(review_id) -> F.Column:
     """Every fifth review id is held out from training, for an honest accuracy check."""
     return review_id % 5 == 0
@@ -41,15 +48,15 @@ def fit_sentiment(reviews: DataFrame) -> PipelineModel:
     """Logistic regression on review text, trained on labelled, non-held-out reviews."""
     labelled = reviews.where(F.col("scoreSentiment").isin("POSITIVE", "NEGATIVE") & F.col("reviewText").isNotNull()
                              & ~is_held_out(F.col("reviewId")))
-    train = labelled.select(F.col("reviewText").alias("text"),
-                            (F.col("scoreSentiment") == "POSITIVE").cast("double").alias("label"))
+    train = spread(labelled.select(F.col("reviewText").alias("text"),
+                                   (F.col("scoreSentiment") == "POSITIVE").cast("double").alias("label")))
     lr = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=text_features() + [lr]).fit(train)
 
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """p_positive and the predicted label for every review row (NULL without text)."""
-    has = reviews.where(F.col("reviewText").isNotNull()).select(
+    has = spread(reviews.where(F.col("reviewText").isNotNull())).select(
         "id", F.col("reviewId").alias("review_id"), F.col("reviewText").alias("text"))
     scored = model.transform(has).select("id", "review_id", vector_to_array("probability")[1].alias("p_positive"))
     none = reviews.where(F.col("reviewText").isNull()).select(
