@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlens.functions import finance as fin
 from filmlens.functions.genres import genre_name_of_token, id_tokens, TV_MOVIE
-from filmlens.operators.dedupe import first_per_key
+from filmlens.operators.dedupe import first_by_line
 
 FILM_COLUMNS = (
     "id", "title", "release_date", "popularity", "vote_average", "vote_count",
@@ -22,7 +22,7 @@ MONEY_FLOOR = 10000
 
 def dedupe_catalog(raw: DataFrame) -> DataFrame:
     """One row per id, the lowest line_no winning; NULL budget and revenue read as 0."""
-    one = first_per_key(raw, ["id"], ["line_no"])
+    one = first_by_line(raw, ["id"], "line_no")
     return one.select(
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in ("budget", "revenue")
           else F.col(c) for c in FILM_COLUMNS])

@@ -25,6 +25,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*cols)
 
 
+def first_by_line(df: DataFrame, keys: Sequence[str], line: str = "line_no") -> DataFrame:
+    """One row per key, the lowest ``line`` winning, where ``line`` is unique per row.
+
+    Two phases: the winning line numbers come from a hash aggregation over
+    (keys, line) only, then a semi join on ``line`` keeps those rows. Columns
+    the caller never uses are pruned from the scan, instead of travelling
+    through the aggregation. NULL keys count as equal.
+    """
+    winners = df.groupBy(*keys).agg(F.min(line).alias(line)).select(line)
+    return df.join(winners, line, "left_semi")
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the largest ``order``."""
     cols = df.columns

@@ -183,13 +183,19 @@ def film_scorecard(combined: DataFrame, financials: DataFrame, reviews: DataFram
                     "mean_score", "top_share")
 
 
-def critic_profiles(reviews: DataFrame) -> DataFrame:
-    """Per critic: volume, movies, mean score, fresh share and mean offset from each movie's mean."""
+def reviewer_profiles(reviews: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by`` (a critic or an outlet): volume, movies, mean score, fresh share and harshness.
+
+    mean_offset is the mean, over the reviewer's scored rows, of the score minus
+    the mean score of all scored rows of the same movie. The per-movie means are
+    one row per movie; the join back to reviews is an equi-join AQE can split
+    when one movie holds a large share of the reviews.
+    """
     movie_mean = reviews.where(F.col("normalized_score").isNotNull()) \
                         .groupBy("rt_id").agg(F.avg("normalized_score").alias("movie_mean"))
-    r = reviews.where(F.col("critic_name").isNotNull()).join(movie_mean, "rt_id", "left")
+    r = reviews.where(F.col(by).isNotNull()).join(movie_mean, "rt_id", "left")
     offset = F.when(F.col("normalized_score").isNotNull(), F.col("normalized_score") - F.col("movie_mean"))
-    return r.groupBy("critic_name").agg(
+    return r.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
         F.count_distinct("rt_id").cast("bigint").alias("movies"),
         F.count("normalized_score").cast("bigint").alias("scored_reviews"),
@@ -198,6 +204,16 @@ def critic_profiles(reviews: DataFrame) -> DataFrame:
         F.avg(offset).alias("mean_offset"))
 
 
+def critic_profiles(reviews: DataFrame) -> DataFrame:
+    """Per critic name (compared exactly): volume, movies, mean score, fresh share, harshness."""
+    return reviewer_profiles(reviews, "critic_name")
+
+
+def outlet_profiles(reviews: DataFrame) -> DataFrame:
+    """Per publication: volume, movies, mean score, fresh share, harshness against other outlets' reviews."""
+    return reviewer_profiles(reviews, "publication_name")
+
+
 def tomatometer_recompute(movies_typed_deduped: DataFrame, reviews: DataFrame) -> DataFrame:
     """Fresh percentage recomputed from reviews beside the stored tomatometer."""
     stored = movies_typed_deduped.groupBy("rt_id").agg(F.min_by("tomatometer", "line_no").alias("tomatometer"))

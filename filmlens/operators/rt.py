@@ -10,7 +10,7 @@ from filmlens.functions.genres import holds_genre, map_genre_labels
 from filmlens.functions.numbers import money, plain_double
 from filmlens.functions.scores import normalize_score
 from filmlens.operators.conform import conform_schema
-from filmlens.operators.dedupe import first_per_key
+from filmlens.operators.dedupe import first_by_line
 
 MOVIE_COLUMNS = ("rt_id", "title", "release_date", "release_date_year", "runtime", "rating",
                  "rating_contents", "original_language", "genre_ids", "audience_score", "tomatometer",
@@ -68,7 +68,7 @@ def typed_movies(kept: DataFrame, formats=RELEASE_DATE_FORMATS) -> DataFrame:
 
 def dedupe_title_year(typed: DataFrame) -> DataFrame:
     """One movie per (title, release_date_year), lowest line_no first; NULL titles are equal."""
-    return first_per_key(typed, ["title", "release_date_year"], ["line_no"])
+    return first_by_line(typed, ["title", "release_date_year"], "line_no")
 
 
 def allowlist(kept: DataFrame) -> DataFrame:

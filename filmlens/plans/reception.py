@@ -67,6 +67,11 @@ def critic_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return reception.critic_profiles(rt_reviews_clean(spark, folder))
 
 
+def review_outlet_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient and harsh outlets: per publication, volume, mean score, fresh share and mean offset."""
+    return reception.outlet_profiles(rt_reviews_clean(spark, folder))
+
+
 def tomatometer_recompute(spark: SparkSession, folder: str) -> DataFrame:
     return reception.tomatometer_recompute(rt_tables(spark, folder).movies, rt_reviews_clean(spark, folder))
 

@@ -56,3 +56,20 @@ def test_ingest_rerun_adds_nothing(spark, folder):
     loaded = crawl.ingest_catalog(spark, folder)
     rebuilt = cat.financial_subset(cat.clean_films(loaded)).select(*cat.FINANCE_COLUMNS)
     assert rebuilt.exceptAll(refreshed).count() == 0 and refreshed.exceptAll(rebuilt).count() == 0
+
+
+def test_outlet_profiles_match_pandas(spark, folder):
+    out = {r["publication_name"]: r for r in reception.review_outlet_profiles(spark, folder).collect()}
+    pdf = sources.rt_reviews_clean(spark, folder).toPandas()
+    scored = pdf[pdf["normalized_score"].notna()]
+    movie_mean = scored.groupby("rt_id")["normalized_score"].mean()
+    for name, g in pdf[pdf["publication_name"].notna()].groupby("publication_name"):
+        r = out[name]
+        assert r["reviews"] == len(g) and r["movies"] == g["rt_id"].nunique()
+        s = g[g["normalized_score"].notna()]
+        assert r["scored_reviews"] == len(s)
+        if len(s):
+            off = (s["normalized_score"] - s["rt_id"].map(movie_mean)).mean()
+            assert abs(r["mean_offset"] - off) < 1e-9 and abs(r["mean_score"] - s["normalized_score"].mean()) < 1e-9
+        assert abs(r["fresh_share"] - (g["review_state"] == "fresh").mean()) < 1e-12
+    assert len(out) == pdf["publication_name"].dropna().nunique()
