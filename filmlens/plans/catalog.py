@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
 from filmlens.operators import finance as fa
-from filmlens.plans.common import table_home
+from filmlens.plans.common import run_home
 from filmlens.sources.sinks import replace_table
 from filmlens.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def write_catalog_tables(spark: SparkSession, folder: str) -> CatalogTables:
 
     Each table replaces any older copy; the returned frames read the stored tables.
     """
-    home = table_home(spark, folder, "catalog")
+    home = run_home(spark, folder, "catalog")
     t = catalog(spark, folder)
     films = replace_table(t.films, f"{home}/films")
     financials = replace_table(cat.financial_subset(films), f"{home}/financials")
@@ -50,13 +50,13 @@ def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_films(spark: SparkSession, folder: str) -> DataFrame:
     """Clean film table: released, dated, titled, at least ten votes, one row per id."""
-    home = table_home(spark, folder, "clean_films")
+    home = run_home(spark, folder, "clean_films")
     return replace_table(catalog(spark, folder).films, f"{home}/films").select(*cat.FILM_COLUMNS)
 
 
 def film_genre_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """One row per clean film and genre of its id list, TV Movie left out."""
-    home = table_home(spark, folder, "film_genre_bridge")
+    home = run_home(spark, folder, "film_genre_bridge")
     return replace_table(catalog(spark, folder).genres, f"{home}/film_genres")
 
 

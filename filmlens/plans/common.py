@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +18,12 @@ def table_home(spark: SparkSession, folder: str, job: str) -> str:
     """
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark).rstrip('/')}/filmlens-tables/{digest}/{job}"
+
+
+def run_home(spark: SparkSession, folder: str, job: str) -> str:
+    """A new output folder for one run of a job; nothing already stored is touched.
+
+    Runs sort by start time, so the newest copy of a job's tables is the last folder.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{table_home(spark, folder, job)}/run={stamp}-{uuid.uuid4().hex[:8]}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
 from filmlens.operators import crawl
-from filmlens.plans.common import table_home
+from filmlens.plans.common import run_home, table_home
 from filmlens.sources.sinks import append_new_rows, replace_table, table_exists
 from filmlens.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def resume_catalog_load(spark: SparkSession, pages: DataFrame, details: DataFram
     if not table_exists(spark, target):
         if seed is None:
             raise ValueError(f"no catalogue at {target} and no seed given")
-        seed.write.mode("overwrite").parquet(target)
+        seed.write.parquet(target)
     loaded = spark.read.parquet(target)
     new = crawl.new_catalog_rows(pages, details, loaded)
     append_new_rows(new, target, key="id")
@@ -39,7 +39,7 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "catalog_raw")
     out = resume_catalog_load(spark, read_table(spark, folder, "discovery_pages"),
                               read_table(spark, folder, "film_details"), f"{home}/catalog", seed=raw)
-    replace_table(cat.collection_summary(out), f"{home}/collection_summary")
+    replace_table(cat.collection_summary(out), f"{run_home(spark, folder, 'ingest_catalog')}/collection_summary")
     return out.select("line_no", *cat.FILM_COLUMNS)
 
 
@@ -66,10 +66,10 @@ def refresh_catalog_tables(spark: SparkSession, home: str, raw: DataFrame, appen
     paths = {k: f"{home}/{k}" for k in ("films", "financials", "film_genres")}
     if not table_exists(spark, paths["films"]):
         films = cat.clean_films(raw)
-        films.write.mode("overwrite").parquet(paths["films"])
+        films.write.parquet(paths["films"])
         films = spark.read.parquet(paths["films"])
-        cat.financial_subset(films).write.mode("overwrite").parquet(paths["financials"])
-        cat.film_genres(films).write.mode("overwrite").parquet(paths["film_genres"])
+        cat.financial_subset(films).write.parquet(paths["financials"])
+        cat.film_genres(films).write.parquet(paths["film_genres"])
     new_films = cat.clean_films(appended)
     existing = spark.read.parquet(paths["films"]).select("id")
     fresh = new_films.join(existing, "id", "left_anti").checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlens.plans.common import table_home
+from filmlens.plans.common import run_home
 from filmlens.sources.delimited import export_csv, read_delimited
 from filmlens.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
 
 def imdb_dump_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the IMDb title dump to header CSV files and read them back as text."""
-    home = table_home(spark, folder, "imdb_csv")
+    home = run_home(spark, folder, "imdb_csv")
     basics = read_table(spark, folder, "imdb_basics").select(*IMDB_BASICS_COLUMNS)
     convert_to_csv(basics, f"{home}/imdb_basics")
     return read_csv_text(spark, f"{home}/imdb_basics", IMDB_BASICS_COLUMNS)

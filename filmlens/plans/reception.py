@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlens.functions.dates import release_year
 from filmlens.operators import linking, quality, reception
 from filmlens.plans.catalog import catalog
-from filmlens.plans.common import table_home
+from filmlens.plans.common import run_home
 from filmlens.plans.sources import (combined, imdb_tables, rt_reviews_clean, rt_tables,
                                     reviews_with_genres)
 from filmlens.sources.sinks import replace_table
@@ -128,7 +128,7 @@ def quality_reports(spark: SparkSession, folder: str) -> DataFrame:
 def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each ingest report as header CSV files (a header even when empty); return the tagged table."""
     from filmlens.sources.delimited import export_csv
-    home = table_home(spark, folder, "quality_reports")
+    home = run_home(spark, folder, "quality_reports")
     reports = replace_table(quality_reports(spark, folder), f"{home}/all")
     for name in ("imdb_genre_rejects", "rt_genre_rejects", "imdb_unmatched", "imdb_fuzzy_review", "rt_missing_year"):
         export_csv(reports.where(F.col("report") == name).drop("report"), f"{home}/csv/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlens.operators import imdb, linking, rt
 from filmlens.plans.catalog import catalog
-from filmlens.plans.common import table_home
+from filmlens.plans.common import run_home
 from filmlens.sources.sinks import replace_table
 from filmlens.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def imdb_rated(spark: SparkSession, folder: str) -> DataFrame:
 def imdb_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the IMDb dumps; store titles, ratings and the three reports; return the ratings table."""
     t = imdb_tables(spark, folder, with_review=True)
-    home = table_home(spark, folder, "imdb")
+    home = run_home(spark, folder, "imdb")
     from filmlens.operators import quality
     rated = replace_table(t.merge.rated, f"{home}/rated")
     replace_table(imdb.title_table(rated), f"{home}/imdb_titles")
@@ -50,7 +50,7 @@ def imdb_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def imdb_titles_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean IMDb title table: rated horror titles with genre list and runtime."""
-    home = table_home(spark, folder, "imdb_titles")
+    home = run_home(spark, folder, "imdb_titles")
     return replace_table(imdb.title_table(imdb_tables(spark, folder).merge.rated), f"{home}/imdb_titles")
 
 
@@ -81,7 +81,7 @@ def rt_movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean RT movies; store the table, the allowlist and the genre-reject and missing-year reports."""
     from filmlens.operators import quality
     t = rt_tables(spark, folder)
-    home = table_home(spark, folder, "rt_movies")
+    home = run_home(spark, folder, "rt_movies")
     movies = replace_table(t.movies.select(*rt.MOVIE_COLUMNS), f"{home}/rt_movies")
     replace_table(t.allowlist, f"{home}/allowlist")
     replace_table(quality.genre_reject_report(t.dropped, "id", "title"), f"{home}/genre_rejects")
@@ -91,7 +91,7 @@ def rt_movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def rt_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the reviews of allowlisted horror movies and store them."""
-    home = table_home(spark, folder, "rt_reviews")
+    home = run_home(spark, folder, "rt_reviews")
     return replace_table(rt_reviews_clean(spark, folder), f"{home}/rt_reviews")
 
 
@@ -120,6 +120,6 @@ def stored_combined(spark: SparkSession, folder: str) -> DataFrame:
     Jobs that use it several times start from the stored table instead of
     re-running the three-source join each time.
     """
-    home = table_home(spark, folder, "combined")
+    home = run_home(spark, folder, "combined")
     return replace_table(combined(spark, folder), f"{home}/combined")
 

@@ -12,13 +12,13 @@ NULL_TOKENS: tuple[str, ...] = ("\\N", "NA")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with UTF-8 header CSV files.
+    """Write UTF-8 header CSV files to the new folder ``path`` (an existing folder is an error).
 
     Fields holding commas, quotes or line breaks are quoted and quotes doubled;
     leading and trailing spaces are kept. An empty frame still yields a file
     holding the header line.
     """
-    (df.write.mode("overwrite")
+    (df.write
        .option("header", True).option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", "").option("encoding", "UTF-8")

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def replace_table(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` over any older copy at ``path`` and read it back (optionally some columns).
+    """Store ``df`` as the current copy of a table at a new ``path`` and read it back.
 
+    Jobs give each run a fresh folder, so a new copy supersedes older runs'
+    copies without deleting anything (the write fails rather than overwrite).
     Reading back cuts the lineage, so later jobs start from the stored table.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*columns) if columns else out
 
@@ -33,8 +35,6 @@ def append_new_rows(df: DataFrame, path: str, key: str = "id") -> None:
     if table_exists(spark, path):
         loaded = spark.read.parquet(path).select(key)
         new = df.join(loaded, on=key, how="left_anti")
-        mode = "append"
+        new.write.mode("append").parquet(path)
     else:
-        new = df
-        mode = "overwrite"
-    new.write.mode(mode).parquet(path)
+        df.write.parquet(path)

@@ -4,14 +4,17 @@ Patterns used:
 * stateless cleaning appended to a file sink (exactly once through the sink's log);
 * a streaming aggregation whose state is bounded by the genre list, written
   whole after each batch;
-* merge-on-read logs: each batch writes its own partial result under
-  ``batch=<id>`` (rewritten as a whole on replay, so idempotent), and readers
-  combine the partials with an associative rule (sum, latest, precedence).
+* merge-on-read logs: each batch writes its partial result to a new
+  ``batch=<id>/attempt=<uuid>`` folder; readers take one committed attempt
+  per batch (a replayed batch cannot count twice, and nothing is ever
+  overwritten) and combine the partials with an associative rule (sum,
+  latest, precedence).
   No watermark drops late rows and no state grows with the key space.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +38,45 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 
 def partial_log_writer(path: str, build: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function writing ``build(batch)`` to ``path/batch=<id>``.
-
-    A replayed batch overwrites its own folder, so each batch counts once.
-    """
+    """foreachBatch function writing ``build(batch)`` to a new attempt folder of the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        build(batch).write.parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """One committed attempt folder per batch id (the first by name), listed on the driver.
+
+    The listing holds one entry per batch and attempt, not per row.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for st in fs.globStatus(pattern) or []:
+        attempt = st.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        name = attempt.toString()
+        if batch not in found or name < found[batch]:
+            found[batch] = name
+    return found
+
+
+def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """All committed partial results under ``path``; None (or an empty frame with ``schema``) if none."""
+    attempts = sorted(committed_attempts(spark, path).values())
+    if not attempts:
+        return spark.createDataFrame([], schema) if schema else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*attempts)
+
+
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The committed result of the highest batch id under ``path``."""
+    attempts = committed_attempts(spark, path)
+    if not attempts:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(attempts[max(attempts)])
 
 
 # --- review table -----------------------------------------------------------------
@@ -88,12 +116,10 @@ def review_stream_genre_scores(spark: SparkSession, folder: str, max_files: int
     sums = routed.groupBy("genre_name", "is_top_critic").agg(
         F.count(F.lit(1)).alias("n"), F.sum("normalized_score").alias("s"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reception.top_critic_effect_from_sums(batch).write.mode("overwrite").parquet(f"{home}/table")
-
+    write = partial_log_writer(f"{home}/table", reception.top_critic_effect_from_sums)
     _run(sums.writeStream.outputMode("complete").foreachBatch(write), f"{home}/_checkpoint")
     schema = "genre_name string, top_reviews bigint, top_mean double, other_reviews bigint, other_mean double, gap double"
-    return read_log(spark, f"{home}/table", schema)
+    return read_latest(spark, f"{home}/table", schema)
 
 
 # --- daily review volume ------------------------------------------------------------
@@ -110,7 +136,7 @@ def daily_review_volume(spark: SparkSession, folder: str, max_files: int | None
         return batch.groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("reviews"))
 
     _run(days.writeStream.foreachBatch(partial_log_writer(f"{home}/log", counts)), f"{home}/_checkpoint")
-    log = read_log(spark, f"{home}/log", "movie_id string, day date, reviews bigint, batch bigint")
+    log = read_log(spark, f"{home}/log", "movie_id string, day date, reviews bigint")
     return log.groupBy("movie_id", "day").agg(F.sum("reviews").cast("bigint").alias("reviews"))
 
 
@@ -133,7 +159,7 @@ def detail_upserts(spark: SparkSession, folder: str, max_files: int | None = Non
     stream = stream_table(spark, folder, "film_details", max_files)
     _run(stream.writeStream.foreachBatch(partial_log_writer(f"{home}/log", crawl.latest_details)),
          f"{home}/_checkpoint")
-    log = read_log(spark, f"{home}/log", DETAIL_SCHEMA + ", batch bigint").drop("batch")
+    log = read_log(spark, f"{home}/log", DETAIL_SCHEMA)
     return crawl.latest_details(log)
 
 
@@ -160,9 +186,8 @@ def discovery_stream_catalog(spark: SparkSession, folder: str, max_files: int |
                         F.coalesce("y_key", "s_key").alias("key"))
 
     _run(stream.writeStream.foreachBatch(partial_log_writer(f"{home}/log", best)), f"{home}/_checkpoint")
-    try:
-        log = spark.read.parquet(f"{home}/log").drop("batch")
-    except Exception:
+    log = read_log(spark, f"{home}/log")
+    if log is None:
         return spark.createDataFrame([], "id bigint, title string, release_date string, popularity double, "
                                          "vote_average double, vote_count bigint, original_language string, "
                                          "overview string, genre_ids array<int>")
