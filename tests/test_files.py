@@ -41,3 +41,14 @@ def test_imdb_dump_round_trip(spark, sf0001):
         *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in IMDB_BASICS_COLUMNS])
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     assert back.where(F.col("endYear") == "\\N").count() > 0
+
+
+def test_landed_json_round_trip(spark, sf0001):
+    from filmlens.sources.landing import read_discovery_pages, read_film_details
+    d = tempfile.mkdtemp(prefix="filmlens-json-")
+    for name, reader in (("discovery_pages", read_discovery_pages), ("film_details", read_film_details)):
+        src = read_table(spark, sf0001, name)
+        src.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{d}/{name}")
+        back = reader(spark, f"{d}/{name}")
+        assert back.schema.simpleString() == src.schema.simpleString()
+        assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
