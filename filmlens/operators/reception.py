@@ -236,7 +236,7 @@ def approx_score_quantiles(routed: DataFrame, accuracy: int = 10000) -> DataFram
              F.col("q")[2].alias("q3"))
 
 
-def approx_distinct_critics(raw_reviews: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_critics(raw_reviews: DataFrame, rsd: float = 0.008) -> DataFrame:
     """Per review year: exact review count, approximate distinct critics and movies (HyperLogLog++)."""
     ts = review_timestamp(F.col("creationDate"))
     r = raw_reviews.select(F.year(ts).alias("year"), "criticName", "id").where(F.col("year").isNotNull())
