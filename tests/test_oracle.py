@@ -22,9 +22,13 @@ JOBS = {
     "release_month_share": catalog.release_month_share, "winners_vs_losers": catalog.winners_vs_losers,
     "discovery_coverage": reception.discovery_coverage, "review_duplicate_audit": reception.review_duplicate_audit,
     "pending_detail_fetches": crawl.pending_detail_fetches,
+    "profile_columns": catalog.profile_columns, "genre_tag_summary": catalog.genre_tag_summary,
+    "subgenre_cycles": catalog.subgenre_cycles, "vote_threshold_sensitivity": catalog.vote_threshold_sensitivity,
+    "unicorn_films": catalog.unicorn_films, "unmapped_genres": reception.unmapped_genres,
 }
 
-TABLES = ("catalog_raw", "discovery_pages", "film_details", "rt_reviews")
+TABLES = ("catalog_raw", "discovery_pages", "film_details", "rt_reviews", "cultural_timeline", "imdb_basics",
+          "rt_movies")
 
 
 def duck(folder: str, sql: str):
