@@ -11,6 +11,7 @@ from filmlens.functions.genres import holds_genre, map_genre_labels
 from filmlens.functions.numbers import int_or_zero, plain_double
 from filmlens.functions.text import token_sorted
 from filmlens.operators.conform import require_columns
+from filmlens.operators.dedupe import unmatched_keys, union_matches
 from filmlens.operators.similarity import best_scores
 
 BASICS_REQUIRED = ("tconst", "primaryTitle", "startYear", "genres")
@@ -81,8 +82,7 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
     """
     r = ratings
     exact = titles.join(r, titles["imdb_id"] == r["tconst"]).drop("tconst", "rating_title", "line_no")
-    left_over = titles.join(r.select("tconst").distinct(), titles["imdb_id"] == F.col("tconst"), "left_anti")
-    right_over = r.join(titles.select("imdb_id").distinct(), r["tconst"] == F.col("imdb_id"), "left_anti")
+    left_over, right_over = unmatched_keys(titles, r, "imdb_id", "tconst")
 
     empty_review = titles.sparkSession.createDataFrame(
         [], "imdb_id string, title string, best_match string, score double")
@@ -111,7 +111,7 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
                 F.coalesce(F.col("score"), F.lit(0.0)).alias("score"))
         else:
             review = empty_review
-    rated = exact.unionByName(fuzzy)
+    rated = union_matches(exact, fuzzy)
     unmatched = left_over.join(fuzzy.select("imdb_id"), "imdb_id", "left_anti")
     return ImdbMerge(exact, fuzzy, rated, unmatched, review, left_over, right_over)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlens.functions import finance as fin
@@ -50,7 +50,8 @@ def combined_view(films: DataFrame, imdb_rated: DataFrame, rt_movies: DataFrame)
         (F.col("r.tomatometer") - F.col("r.audience_score")).alias("critic_audience_delta"))
 
 
-def in_reception() -> 'F.Column':
+def in_reception() -> Column:
+    """Reception cohort rule: both RT scores present and more than 25 IMDb votes (NULL votes fail)."""
     return (F.col("tomatometer").isNotNull() & F.col("audience_score").isNotNull()
             & F.coalesce(F.col("imdb_vote_count") > RECEPTION_MIN_IMDB_VOTES, F.lit(False)))
 

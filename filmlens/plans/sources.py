@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlens.operators import imdb, linking, rt
+from filmlens.operators import imdb, linking, quality, rt
 from filmlens.plans.catalog import catalog
 from filmlens.plans.common import run_home
 from filmlens.sources.sinks import replace_table
@@ -39,7 +39,6 @@ def imdb_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the IMDb dumps; store titles, ratings and the three reports; return the ratings table."""
     t = imdb_tables(spark, folder, with_review=True)
     home = run_home(spark, folder, "imdb")
-    from filmlens.operators import quality
     rated = replace_table(t.merge.rated, f"{home}/rated")
     replace_table(imdb.title_table(rated), f"{home}/imdb_titles")
     replace_table(quality.genre_reject_report(t.dropped, "tconst", "primaryTitle"), f"{home}/genre_rejects")
@@ -79,7 +78,6 @@ def rt_reviews_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def rt_movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean RT movies; store the table, the allowlist and the genre-reject and missing-year reports."""
-    from filmlens.operators import quality
     t = rt_tables(spark, folder)
     home = run_home(spark, folder, "rt_movies")
     movies = replace_table(t.movies.select(*rt.MOVIE_COLUMNS), f"{home}/rt_movies")

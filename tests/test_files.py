@@ -52,3 +52,9 @@ def test_landed_json_round_trip(spark, sf0001):
         back = reader(spark, f"{d}/{name}")
         assert back.schema.simpleString() == src.schema.simpleString()
         assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_command_line_runner_resolves_jobs():
+    from filmlens.plans import catalog
+    from filmlens.run import resolve
+    assert resolve("plans.catalog.roi_by_budget_tier") is catalog.roi_by_budget_tier

@@ -6,7 +6,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from filmlens.operators.similarity import best_scores, lcs_length_py, similar_pairs
 
