@@ -35,21 +35,26 @@ def build_session(app: str = "filmlens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job tables.
 
-    It is the session's checkpoint directory (``spark.checkpoint.dir``).
-    Only a local-mode session without one gets a fresh temporary folder;
-    a cluster session without one is an error, since a machine-local
-    folder is invisible to executors.
+    It is the folder named by ``spark.checkpoint.dir`` itself (not the
+    per-session subfolder Spark creates inside it), so job outputs, stream
+    progress and resumable loads outlive a session and a restarted process
+    finds them. Without that setting, the session's checkpoint directory is
+    used; only a local-mode session with neither gets a fresh temporary
+    folder. A cluster session with neither is an error, since a
+    machine-local folder is invisible to executors.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir")
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="filmlens-")
-    sc.setCheckpointDir(configured)
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="filmlens-"))
     return sc.getCheckpointDir()
 
 
