@@ -38,7 +38,7 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
-def test_every_reference_has_a_job():
+def test_every_reference_sql_has_a_job():
     assert set(reference_sql()) <= set(JOBS)
 
 
