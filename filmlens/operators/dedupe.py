@@ -1,8 +1,9 @@
-"""Keep-one-row-per-key operators.
+"""Keep-one-row-per-key operators and key differences.
 
-All of them are aggregations (``min_by`` / ``max_by`` over a struct), not
-windows: Spark combines map-side before the shuffle, so a hot key that holds
-a large share of the rows never lands whole in one task.
+None of them uses a window over the key: they are aggregations (``min_by`` /
+``max_by`` over a struct, or ``min`` of a unique line number followed by a
+semi join), which Spark combines map-side before the shuffle, so a hot key
+holding a large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations
