@@ -25,6 +25,7 @@ JOBS = {
     "profile_columns": catalog.profile_columns, "genre_tag_summary": catalog.genre_tag_summary,
     "subgenre_cycles": catalog.subgenre_cycles, "vote_threshold_sensitivity": catalog.vote_threshold_sensitivity,
     "unicorn_films": catalog.unicorn_films, "unmapped_genres": reception.unmapped_genres,
+    "score_notation_audit": reception.score_notation_audit,
 }
 
 TABLES = ("catalog_raw", "discovery_pages", "film_details", "rt_reviews", "cultural_timeline", "imdb_basics",
@@ -43,7 +44,7 @@ def test_every_reference_sql_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     sql = reference_sql()[name]
