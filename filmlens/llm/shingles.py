@@ -44,7 +44,8 @@ def _tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
-def _chunk_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and for each text the place of its first word, with the end as last entry."""
     data = _LOWER[np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)]
     begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     blank = _BLANK[data]
@@ -53,8 +54,11 @@ def _chunk_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     up, down = _tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * down[starts])
-    first = np.searchsorted(starts, begins)
+    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, begins)
+
+
+def _chunk_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
+    words, first = word_hashes(texts)
     count = max(len(words) - SHINGLE_WORDS + 1, 0)
     rolled = np.zeros(count, dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
@@ -72,17 +76,23 @@ def _chunk_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield np.empty(0, dtype=np.uint64)
 
 
+def text_chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """Consecutive texts as UTF-8 in chunks of bounded size; a null text counts as empty."""
+    chunk: list[bytes] = []
+    size = 0
+    for text in texts:
+        data = (text or "").encode("utf-8", "replace")
+        if chunk and size + len(data) > CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(data)
+        size += len(data)
+    if chunk:
+        yield chunk
+
+
 def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order; a null text counts as empty."""
     with np.errstate(over="ignore"):
-        chunk: list[bytes] = []
-        size = 0
-        for text in texts:
-            data = (text or "").encode("utf-8", "replace")
-            if chunk and size + len(data) > CHUNK_BYTES:
-                yield from _chunk_sets(chunk)
-                chunk, size = [], 0
-            chunk.append(data)
-            size += len(data)
-        if chunk:
+        for chunk in text_chunks(texts):
             yield from _chunk_sets(chunk)
