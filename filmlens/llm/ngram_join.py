@@ -184,15 +184,17 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(found, ("a", "b"))
 
 
-def _families(postings: DataFrame) -> DataFrame:
-    """(family, doc_id, blocks to be compared in) from (key, doc_id, n_shingles).
+def _families(postings: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(doc_id, block) for each block that a document is compared in, from (key, doc_id, n_shingles).
 
-    The window that finds each key's smallest document streams over sorted rows and keeps one of them in memory.
+    ``distinct`` has the first document of each set; the others are left out, and never come first in a list. The window
+    that finds each key's smallest document streams over sorted rows and keeps one of them in memory.
     """
     first = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
     met = postings.select("doc_id", "n_shingles", F.first(F.struct("doc_id", "n_shingles")).over(first).alias("head")) \
                   .where(F.col("head.doc_id") != F.col("doc_id"))
-    pairs = met.select(F.col("head.doc_id").alias("family"), "doc_id", "n_shingles", F.col("head.n_shingles").alias("head_n")).distinct()
+    pairs = met.select(F.col("head.doc_id").alias("family"), "doc_id", "n_shingles", F.col("head.n_shingles").alias("head_n")) \
+               .distinct().join(distinct, "doc_id", "left_semi").select("family", "doc_id", "n_shingles", "head_n")
     heads = pairs.select("family", F.col("family").alias("doc_id"), F.col("head_n").alias("n_shingles")).distinct()
     members = pairs.drop("head_n").union(heads)
     by_size = Window.partitionBy("family").orderBy("n_shingles", "doc_id")
@@ -225,13 +227,12 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     known = spark.sparkContext.broadcast(frequent[np.argsort(frequent[:, 0])])
     profiles = scratch.keep(docs.mapInArrow(_profiles(known, light), "doc_id long, n_shingles long, digest binary, keys array<long>"), "profiles")
     same = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    postings = profiles.where("n_shingles > 4").join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi") \
-                       .select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
-    wanted = scratch.keep(_families(postings).groupBy("doc_id").agg(F.collect_list("block").alias("blocks")), "blocks")
+    postings = profiles.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
+    wanted = scratch.keep(_families(postings, same.select(F.col("first_id").alias("doc_id"))).groupBy("doc_id").agg(F.collect_list("block").alias("blocks")), "blocks")
     links = docs.join(wanted, "doc_id").mapInArrow(_members, "family long, low int, high int, doc_id long, members binary") \
                 .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "doc_id") \
                 .mapInArrow(_links, "a long, b long")
-    labels = component_labels(links)
+    labels = component_labels(scratch.keep(links, "links"))
     classes = same.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left") \
                   .select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return profiles.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left") \

@@ -20,7 +20,14 @@ class Scratch:
         self.home = f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
     def keep(self, frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{self.home}/{name}")
+        """Write a table and read it back. The shuffle files behind it are of no more use and go at once."""
+        tidy = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(tidy)
+        self.spark.conf.set(tidy, "true")
+        try:
+            frame.write.parquet(f"{self.home}/{name}")
+        finally:
+            self.spark.conf.set(tidy, before)
         return self.spark.read.schema(frame.schema).parquet(f"{self.home}/{name}")
 
     def drop(self, name: str) -> None:
