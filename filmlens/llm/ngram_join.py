@@ -7,8 +7,9 @@ Size-aware, with a heavy and a light side:
 * **Light** (small) sets enumerate all two-element subsets of that prefix (k = 2); **heavy** (large) sets enter the
   inverted list of each shingle in theirs (k = 1), and so do the light ones near the boundary, which may link with
   heavy ones. The boundary is the size up to which the subsets cost less than the lists.
-* Documents that share a key form a family with the smallest of them. A family is compared by scanning inverted lists
-  of its whole sets. A document leaves the lists once it has a link, so only the rest is compared further: the
+* Documents that share a key form a family with the smallest of them. Bitmaps of about a bit for each shingle show which
+  members can have a link in it at all: where two bitmaps differ, so do the sets. The rest of a family is compared by
+  scanning inverted lists of its whole sets. A document leaves the lists once it has a link, so only the rest is compared further: the
   classes come out whole, though copies are never expanded into all pairs.
 
 Equal sets are one set from the start. Large families are cut into blocks of bounded size and compared block by block.
@@ -89,20 +90,83 @@ def _keys(values: np.ndarray, frequent: np.ndarray, light: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _bitmap(values: np.ndarray) -> bytes:
+    """The set as one to two bits for each shingle, in whole 64-bit words."""
+    words = max(1, 1 << (len(values) - 1 >> 6).bit_length()) if len(values) else 1
+    places = np.unique(values & np.uint64(64 * words - 1))
+    bits = np.zeros(64 * words, np.uint8)
+    bits[places.astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def possible(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Which sets can link with another one: two that link differ in at most a ninth of their summed sizes.
+
+    A bitmap twice as long as another is folded to its length, which only hides differences.
+    """
+    able = np.zeros(len(sizes), bool)
+    lengths = np.array([len(b) for b in bitmaps])
+    for length in np.unique(lengths):
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        bits = np.frombuffer(b"".join(bitmaps[k] for k in own), np.uint64).reshape(len(own), -1)
+        if len(longer):
+            halves = np.frombuffer(b"".join(bitmaps[k] for k in longer), np.uint64).reshape(len(longer), 2, -1)
+            bits = np.concatenate([bits, halves[:, 0] | halves[:, 1]])
+        every = np.concatenate([own, longer])
+        for k in range(len(own)):
+            summed = sizes[every[k + 1 :]] + sizes[every[k]]
+            differ = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(1)
+            partners = every[k + 1 :][9 * differ.astype(np.int64) <= summed]
+            if len(partners):
+                able[partners] = able[every[k]] = True
+    return able
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Each block with its rows, which follow one another, perhaps over several batches."""
+    now, rows = None, []
+    for batch in batches:
+        keys = zip(*(_column(batch, c) for c in ("family", "low", "high")))
+        for key, row in zip(keys, zip(*(batch.column(k).to_pylist() for k in range(3, batch.num_columns)))):
+            if key != now:
+                if rows:
+                    yield now, rows
+                now, rows = key, []
+            rows.append(row)
+    if rows:
+        yield now, rows
+
+
+def _able(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each block that can have a link in it."""
+    names = ("family", "low", "high", "doc_id")
+    out: list[tuple] = []
+    for key, rows in _groups(batches):
+        able = possible(np.array([r[1] for r in rows]), [r[2] for r in rows])
+        out += [(*key, rows[k][0]) for k in np.flatnonzero(able)]
+        if len(out) > 50_000:
+            yield _rows(out, names)
+            out = []
+    if out:
+        yield _rows(out, names)
+
+
 def _profiles(known: Broadcast, light: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
-                sizes, digests, keys = [], [], []
+                sizes, digests, keys, bitmaps = [], [], [], []
                 for values in shingle_sets(_column(batch, "text")):
                     sizes.append(len(values))
+                    bitmaps.append(_bitmap(values))
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
                     keys.append(_keys(values, known.value, light).view(np.int64))
                 ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                 flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(batch.schema.get_field_index("doc_id")), "n_shingles": pa.array(sizes, pa.int64()),
-                    "digest": pa.array(digests, pa.binary()), "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))})
+                    "digest": pa.array(digests, pa.binary()), "bitmap": pa.array(bitmaps, pa.binary()),
+                    "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))})
     return run
 
 
@@ -163,29 +227,15 @@ def linked(ids: list[int], sets: list[np.ndarray]) -> Iterable[tuple[int, int]]:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each block; its rows follow one another, perhaps over several batches."""
-    now, ids, sets = None, [], []
-    found: list[tuple] = []
-    for batch in batches:
-        keys = zip(_column(batch, "family"), _column(batch, "low"), _column(batch, "high"))
-        for key, doc, data in zip(keys, _column(batch, "doc_id"), _column(batch, "members")):
-            if key != now:
-                if len(ids) > 1:
-                    found += linked(ids, sets)
-                now, ids, sets = key, [], []
-            ids.append(doc)
-            sets.append(np.frombuffer(data, np.uint64))
+    """Links within each block."""
+    for _, rows in _groups(batches):
+        found = list(linked([r[0] for r in rows], [np.frombuffer(r[1], np.uint64) for r in rows])) if len(rows) > 1 else []
         if found:
             yield _rows(found, ("a", "b"))
-            found = []
-    if len(ids) > 1:
-        found += linked(ids, sets)
-    if found:
-        yield _rows(found, ("a", "b"))
 
 
 def _families(postings: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(doc_id, block) for each block that a document is compared in, from (key, doc_id, n_shingles).
+    """(family, low, high, doc_id) for each block that a document is compared in, from (key, doc_id, n_shingles).
 
     ``distinct`` has the first document of each set; the others are left out, and never come first in a list. The window
     that finds each key's smallest document streams over sorted rows and keeps one of them in memory.
@@ -205,7 +255,7 @@ def _families(postings: DataFrame, distinct: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: (j != own) | (F.col("parts") == 1))
     return members.join(weight, "family").select("doc_id", "family", F.explode(others).alias("j"), own.alias("own")) \
-                  .select("doc_id", F.struct("family", F.least("own", "j").alias("low"), F.greatest("own", "j").alias("high")).alias("block"))
+                  .select("family", F.least("own", "j").alias("low"), F.greatest("own", "j").alias("high"), "doc_id")
 
 
 def ngram_components(documents: DataFrame) -> DataFrame:
@@ -225,13 +275,16 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     frequent = np.array([(r.shingle & (1 << 64) - 1, -k % (1 << 32)) for k, r in enumerate(counted) if r.shingle is not None],
                         np.uint64).reshape(-1, 2)
     known = spark.sparkContext.broadcast(frequent[np.argsort(frequent[:, 0])])
-    profiles = scratch.keep(docs.mapInArrow(_profiles(known, light), "doc_id long, n_shingles long, digest binary, keys array<long>"), "profiles")
+    profiles = scratch.keep(docs.mapInArrow(_profiles(known, light), "doc_id long, n_shingles long, digest binary, bitmap binary, keys array<long>"), "profiles")
     same = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     postings = profiles.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
-    wanted = scratch.keep(_families(postings, same.select(F.col("first_id").alias("doc_id"))).groupBy("doc_id").agg(F.collect_list("block").alias("blocks")), "blocks")
+    members = scratch.keep(_families(postings, same.select(F.col("first_id").alias("doc_id"))), "members")
+    block = ["family", "low", "high"]
+    able = members.join(profiles.select("doc_id", "n_shingles", "bitmap"), "doc_id").select(*block, "doc_id", "n_shingles", "bitmap") \
+                  .repartition(*block).sortWithinPartitions(*block, "doc_id").mapInArrow(_able, "family long, low int, high int, doc_id long")
+    wanted = scratch.keep(able.groupBy("doc_id").agg(F.collect_list(F.struct(*block)).alias("blocks")), "wanted")
     links = docs.join(wanted, "doc_id").mapInArrow(_members, "family long, low int, high int, doc_id long, members binary") \
-                .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "doc_id") \
-                .mapInArrow(_links, "a long, b long")
+                .repartition(*block).sortWithinPartitions(*block, "doc_id").mapInArrow(_links, "a long, b long")
     labels = component_labels(scratch.keep(links, "links"))
     classes = same.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left") \
                   .select("digest", F.coalesce("component", "first_id").alias("component_id"))
