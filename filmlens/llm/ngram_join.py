@@ -283,7 +283,8 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     able = members.join(profiles.select("doc_id", "n_shingles", "bitmap"), "doc_id").select(*block, "doc_id", "n_shingles", "bitmap") \
                   .repartition(*block).sortWithinPartitions(*block, "doc_id").mapInArrow(_able, "family long, low int, high int, doc_id long")
     wanted = scratch.keep(able.groupBy("doc_id").agg(F.collect_list(F.struct(*block)).alias("blocks")), "wanted")
-    links = docs.join(wanted, "doc_id").mapInArrow(_members, "family long, low int, high int, doc_id long, members binary") \
+    # Hashing the wanted ids spares a sort of all texts; they have no size bound that would allow a broadcast.
+    links = docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_members, "family long, low int, high int, doc_id long, members binary") \
                 .repartition(*block).sortWithinPartitions(*block, "doc_id").mapInArrow(_links, "a long, b long")
     labels = component_labels(scratch.keep(links, "links"))
     classes = same.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left") \
