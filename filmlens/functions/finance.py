@@ -25,7 +25,8 @@ def roi_cents(budget: Column, revenue: Column) -> Column:
     """
     b = budget.cast("decimal(38,0)")
     d = revenue.cast("decimal(38,0)") - b
-    magnitude = F.floor((F.abs(d) * 20000 + b) / (b * 2))
+    n, m = F.abs(d) * 20000 + b, b * 2
+    magnitude = (n - n % m) / m  # a decimal quotient is rounded, so only whole ones are taken
     return F.when(budget > 0, (F.signum(d) * magnitude).cast("bigint"))
 
 

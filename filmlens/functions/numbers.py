@@ -23,8 +23,8 @@ def plain_double(c: Column) -> Column:
 
 
 def int_or_zero(c: Column) -> Column:
-    """Whole part of a plain decimal number as bigint, else 0 ('1999.0' gives 1999)."""
-    return F.coalesce(plain_double(c).cast("bigint"), F.lit(0).cast("bigint"))
+    """Whole part of a plain decimal number as bigint, else 0 ('1999.0' gives 1999, a number too large for bigint 0)."""
+    return F.coalesce(plain_double(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def money(c: Column) -> Column:

@@ -27,6 +27,11 @@ def title_key(c: Column) -> Column:
     return F.regexp_replace(s, r"^(?:the|a) (?=.)", "")
 
 
+def compact_key(c: Column) -> Column:
+    """The matching key without white space and '-', for titles whose word breaks are not known."""
+    return F.regexp_replace(title_key(c), r"(?U)[\s-]", "")
+
+
 def slug_title(c: Column) -> Column:
     """Title text of an RT slug: '-' and '_' become spaces, ends trimmed, NULL gives ''."""
     return strip_ws(F.translate(F.coalesce(c, F.lit("")), "-_", "  "))

@@ -43,7 +43,7 @@ def typed_titles(kept: DataFrame) -> DataFrame:
     runtime = plain_double(F.col("runtimeMinutes")) if "runtimeMinutes" in kept.columns else F.lit(None).cast("double")
     return kept.select(
         F.col("tconst").alias("imdb_id"), F.col("primaryTitle").alias("title"),
-        int_or_zero(F.col("startYear")).cast("int").alias("release_date_year"),
+        F.coalesce(int_or_zero(F.col("startYear")).try_cast("int"), F.lit(0)).alias("release_date_year"),
         "genre_ids", runtime.alias("runtime"))
 
 
@@ -77,8 +77,8 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
     A leftover title (non-empty primaryTitle) takes the best-scoring leftover
     rating row when the score reaches ``threshold``; ties go to the lowest
     line_no. Titles whose best score is lower go to review with that best
-    rating title ('' when every score is 0). The fuzzy pass is skipped when
-    ratings carry no titles or either leftover side is empty.
+    rating title ('' when every score is 0 or no rating is left). The fuzzy
+    pass is skipped when ratings carry no titles.
     """
     r = ratings
     exact = titles.join(r, titles["imdb_id"] == r["tconst"]).drop("tconst", "rating_title", "line_no")
@@ -86,8 +86,7 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
 
     empty_review = titles.sparkSession.createDataFrame(
         [], "imdb_id string, title string, best_match string, score double")
-    skip = (not has_rating_titles) or right_over.isEmpty()
-    if skip:
+    if not has_rating_titles:
         fuzzy = exact.limit(0)
         review = empty_review
     else:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlens.functions import finance as fin
 from filmlens.functions.dates import month_of_text, year_of_text
+from filmlens.functions.text import compact_key
 from filmlens.operators.catalog import FILM_COLUMNS
 
 COMBINED_COLUMNS = tuple(c if c != "vote_count" else "tmdb_vote_count" for c in FILM_COLUMNS) + (
@@ -76,3 +77,32 @@ def reviews_with_genres(reviews: DataFrame, combined: DataFrame, genres: DataFra
     """Each clean review once per linked film and genre row; unlinked reviews drop out."""
     links = film_genre_links(combined, genres)
     return reviews.join(links, "rt_id").select(*reviews.columns, "film_id", "genre_id", "genre_name")
+
+
+def slug_keys(slug: Column) -> Column:
+    """Matching keys of the titles that an RT slug may stand for.
+
+    A slug is 'm_' and the title's words, perhaps followed by a scrape code, or
+    by a code and the year; all three readings give a key.
+    """
+    words = F.filter(F.split(slug, "[-_]"), lambda w: w != "")
+    words = F.when(F.get(words, F.lit(0)) == "m", F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))).otherwise(words)
+    count = F.size(words)
+    shorter = [F.slice(words, 1, F.greatest(count - k, F.lit(0))) for k in (1, 2)]
+    ends_in_year = F.get(words, count - 1).rlike("^[0-9]{4}$")
+    titles = F.array(words, shorter[0], F.when(ends_in_year, shorter[1]).otherwise(words))
+    return F.array_distinct(F.filter(F.transform(titles, lambda t: compact_key(F.array_join(t, " "))), lambda k: k != ""))
+
+
+def slug_title_links(films: DataFrame, movies: DataFrame) -> DataFrame:
+    """RT movies that miss the exact title join, linked to films of their year by the title in their slug.
+
+    ``films``: id, title, release_year; ``movies``: rt_id, title, release_date_year, one row per rt_id. A movie may
+    match several films.
+    """
+    exact = (movies["title"] == films["title"]) & (movies["release_date_year"] == films["release_year"])
+    missed = movies.where(F.col("release_date_year") > 0).join(films, exact, "left_anti")
+    keyed = missed.select("rt_id", F.col("title").alias("rt_title"), F.col("release_date_year").alias("release_year"),
+                          F.explode(slug_keys(F.col("rt_id"))).alias("key"))
+    return keyed.join(films.withColumn("key", compact_key(F.col("title"))), ["key", "release_year"]) \
+                .select("rt_id", "id", "rt_title", "title", F.col("release_year").cast("int").alias("release_year")).distinct()

@@ -33,10 +33,9 @@ def text_features() -> list:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a frame with fewer partitions than task slots (a few large files), so
-    iterative training uses every core; larger inputs keep their own partitioning."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    """Deal the rows evenly over the session's shuffle partitions, so that iterative training
+    uses every core however few files the rows come from."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def is_held_out(review_id) -> F.Column:
@@ -111,10 +110,12 @@ def ols(df: DataFrame, terms: list[str], response: str) -> list[float]:
     """Ordinary least squares with an intercept: [intercept] + one coefficient per term.
 
     Spark's normal-equation solver aggregates X'X and X'y on executors; only
-    the (terms + 1)-sized solution comes back.
+    the (terms + 1)-sized solution comes back. Without terms the intercept is
+    the mean response.
     """
-    feats = VectorAssembler(inputCols=terms, outputCol="x").transform(df) if terms else \
-        df.withColumn("x", F.array().cast("array<double>"))
+    if not terms:
+        return [float(df.agg(F.avg(response)).first()[0])]
+    feats = VectorAssembler(inputCols=terms, outputCol="x").transform(df)
     lr = LinearRegression(featuresCol="x", labelCol=response, regParam=0.0, fitIntercept=True,
                           standardization=False, solver="normal")
     m = lr.fit(feats)

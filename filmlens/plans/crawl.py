@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 from filmlens.operators import catalog as cat
 from filmlens.operators import crawl
 from filmlens.plans.common import run_home, table_home
-from filmlens.sources.sinks import append_new_rows, replace_table, table_exists
-from filmlens.sources.tables import read_table
+from filmlens.sources.landing import DISCOVERY_PAGE, FILM_DETAIL
+from filmlens.sources.sinks import append_tables, appended_rows, replace_table
+from filmlens.sources.tables import read_table, table_path
 
 
-def resume_catalog_load(spark: SparkSession, pages: DataFrame, details: DataFrame, target: str,
-                        seed: DataFrame | None = None) -> DataFrame:
-    """Append films discovered but not yet loaded to the catalogue table at ``target``.
+def resume_catalog_load(spark: SparkSession, pages: DataFrame, details: DataFrame, raw: DataFrame, home: str) -> DataFrame:
+    """The catalogue with all discovered films: ``raw`` as it is now and the rows appended under ``home``.
 
-    ``seed`` (the catalogue as loaded so far) creates the target when it does
-    not exist yet. Only rows whose id the target lacks are appended, so a
-    rerun, or a restart after a stop, appends nothing twice.
+    Films that neither holds yet are appended first. Only appended rows are
+    stored, in committed steps, so a rerun, or a restart after a stop at any
+    point, appends nothing twice and loses nothing. An appended film that
+    ``raw`` has received since is taken from ``raw``.
     """
-    if not table_exists(spark, target):
-        if seed is None:
-            raise ValueError(f"no catalogue at {target} and no seed given")
-        seed.write.parquet(target)
-    loaded = spark.read.parquet(target)
-    new = crawl.new_catalog_rows(pages, details, loaded)
-    append_new_rows(new, target, key="id")
-    return spark.read.parquet(target)
+    def loaded() -> DataFrame:
+        return raw.unionByName(appended_rows(spark, home, "catalog", raw.schema).join(raw.select("id"), "id", "left_anti"))
+
+    new = crawl.new_catalog_rows(pages, details, loaded()).select(raw.columns)
+    if not new.isEmpty():
+        append_tables(spark, home, {"catalog": new})
+    return loaded()
+
+
+def landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Landed discovery pages and film details, read with their declared nested schemas."""
+    return (spark.read.schema(DISCOVERY_PAGE).parquet(table_path(folder, "discovery_pages")),
+            spark.read.schema(FILM_DETAIL).parquet(table_path(folder, "film_details")))
 
 
 def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +41,8 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
     The collection summary of the loaded catalogue is stored beside it.
     """
-    home = table_home(spark, folder, "ingest_catalog")
-    raw = read_table(spark, folder, "catalog_raw")
-    out = resume_catalog_load(spark, read_table(spark, folder, "discovery_pages"),
-                              read_table(spark, folder, "film_details"), f"{home}/catalog", seed=raw)
+    out = resume_catalog_load(spark, *landed(spark, folder), read_table(spark, folder, "catalog_raw"),
+                              table_home(spark, folder, "ingest_catalog"))
     replace_table(cat.collection_summary(out), f"{run_home(spark, folder, 'ingest_catalog')}/collection_summary")
     return out.select("line_no", *cat.FILM_COLUMNS)
 
@@ -56,35 +60,30 @@ def pending_detail_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_catalog_tables(spark: SparkSession, home: str, raw: DataFrame, appended: DataFrame) -> DataFrame:
-    """Merge appended catalogue rows into stored films, financials and film_genres.
+    """Merge appended catalogue rows into stored films, financials and film_genres; returns the financials.
 
     The stored tables are built from ``raw`` on first use. Appended films that
-    pass the cleaning filters are upserted by id into films, into financials
-    when they pass its filters too, and their genre rows appended; rows with
-    ids already present are left unchanged, so a rerun changes nothing.
+    pass the cleaning filters and aren't stored yet go into all three tables in
+    one committed step, so a stop leaves them as they were and a rerun changes
+    nothing.
     """
-    paths = {k: f"{home}/{k}" for k in ("films", "financials", "film_genres")}
-    if not table_exists(spark, paths["films"]):
-        films = cat.clean_films(raw)
-        films.write.parquet(paths["films"])
-        films = spark.read.parquet(paths["films"])
-        cat.financial_subset(films).write.parquet(paths["financials"])
-        cat.film_genres(films).write.parquet(paths["film_genres"])
-    new_films = cat.clean_films(appended)
-    existing = spark.read.parquet(paths["films"]).select("id")
-    fresh = new_films.join(existing, "id", "left_anti").checkpoint()
-    append_new_rows(cat.financial_subset(fresh), paths["financials"], key="id")
-    genres = cat.film_genres(fresh)
-    genres.write.mode("append").parquet(paths["film_genres"])
-    append_new_rows(fresh, paths["films"], key="id")
-    return spark.read.parquet(paths["financials"])
+    def tables(films: DataFrame) -> dict[str, DataFrame]:
+        return {"films": films, "financials": cat.financial_subset(films), "film_genres": cat.film_genres(films)}
+
+    base = tables(cat.clean_films(raw))
+    if appended_rows(spark, home, "films", base["films"].schema).isEmpty():
+        append_tables(spark, home, base)
+    stored = appended_rows(spark, home, "films", base["films"].schema).select("id")
+    fresh = cat.clean_films(appended).join(stored, "id", "left_anti").checkpoint()
+    if not fresh.isEmpty():
+        append_tables(spark, home, tables(fresh))
+    return appended_rows(spark, home, "financials", base["financials"].schema)
 
 
 def catalog_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Financials after merging the rows a resumed load appends, without rebuilding the tables."""
     home = table_home(spark, folder, "incremental_refresh")
     raw = read_table(spark, folder, "catalog_raw")
-    loaded = resume_catalog_load(spark, read_table(spark, folder, "discovery_pages"),
-                                 read_table(spark, folder, "film_details"), f"{home}/catalog", seed=raw)
+    loaded = resume_catalog_load(spark, *landed(spark, folder), raw, f"{home}/catalog")
     appended = loaded.join(raw.select("id"), "id", "left_anti")
     return refresh_catalog_tables(spark, f"{home}/tables", raw, appended).select(*cat.FINANCE_COLUMNS)

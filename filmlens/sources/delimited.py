@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], columns: Mapping[s
     """
     groups: dict[tuple[str, str], list[str]] = {}
     for row in file_encodings(spark, paths).collect():
-        f = row["file"]
+        f = unquote(row["file"])  # the metadata column has it as a URI
         sep = "\t" if f.endswith(".tsv") or f.endswith(".tsv.gz") else ","
         groups.setdefault((sep, "UTF-8" if row["utf8"] else "ISO-8859-1"), []).append(f)
     schema = ", ".join(f"`{c}` string" for c in columns)

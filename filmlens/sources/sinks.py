@@ -1,10 +1,13 @@
-"""Table sinks: replace a table, append only new keys."""
+"""Table sinks: store a new copy of a table, append to several tables in one step."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -19,22 +22,22 @@ def replace_table(df: DataFrame, path: str, columns: Sequence[str] | None = None
     return out.select(*columns) if columns else out
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+def append_tables(spark: SparkSession, home: str, tables: Mapping[str, DataFrame]) -> None:
+    """Append rows to several tables under ``home`` as one step.
 
-
-def append_new_rows(df: DataFrame, path: str, key: str = "id") -> None:
-    """Resumable load: create the table at ``path`` or append rows whose key it lacks.
-
-    A rerun with the same input appends nothing.
+    The rows go to a new batch folder that counts only once its last file, the
+    commit mark, is written; after a stop before that, readers see none of it.
     """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        loaded = spark.read.parquet(path).select(key)
-        new = df.join(loaded, on=key, how="left_anti")
-        new.write.mode("append").parquet(path)
-    else:
-        df.write.parquet(path)
+    batch = f"{home}/batch={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, rows in tables.items():
+        rows.write.parquet(f"{batch}/{name}")
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{batch}/_COMMITTED")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(mark)
+
+
+def appended_rows(spark: SparkSession, home: str, name: str, schema: StructType) -> DataFrame:
+    """All rows of a table that committed steps have appended; empty if there are none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{home}/batch=*/_COMMITTED")
+    marks = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [f"{m.getPath().getParent().toString()}/{name}" for m in marks]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
