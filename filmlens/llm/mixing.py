@@ -30,6 +30,7 @@ WORD_BINS = 64
 TEMPERATURE = 0.5  # a target share is the natural share to this power, scaled to a sum of 1; 1 keeps the natural mix
 KEPT_TOKENS = 0.5  # the sample's share of all tokens
 TOLERANCE = 0.001
+GAIN = 0.95  # a round that leaves more than this share of the error isn't worth another
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +75,15 @@ def tempered(tokens: np.ndarray, temperature: float) -> np.ndarray:
 def _fit_sides(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Factors that rake a language by topic table to both of its targets; empty rows and columns are left out."""
     by_row, by_column = np.ones((len(rows), 1)), np.ones((1, len(columns)))
+    error = np.inf
     while True:
         before = by_row * by_column
         sums = (table * by_column).sum(1, keepdims=True)
         by_row = np.divide(rows[:, None], sums, out=np.zeros_like(sums), where=sums > 0)
         sums = (table * by_row).sum(0, keepdims=True)
         by_column = np.divide(columns[None], sums, out=np.zeros_like(sums), where=sums > 0)
-        if (table * np.abs(by_row * by_column - before)).sum() <= TOLERANCE / 10:
+        last, error = error, np.abs((table * by_row * by_column).sum(1) - rows).sum()
+        if (table * np.abs(by_row * by_column - before)).sum() <= TOLERANCE / 10 or error > GAIN * last:
             return by_row * by_column
 
 
@@ -89,8 +92,8 @@ def rake(cells: DataFrame, temperature: float) -> DataFrame:
 
     Sources can be many and are fitted by Spark, each from its own cells; their sum over all sources is a table of
     languages by topics, both of bounded number, whose factors are fitted between the rounds. Where empty cells make the
-    targets contradict each other, the weights settle on a compromise; raking stops once a round moves less than the
-    tolerance of all weight.
+    targets contradict each other, the weights settle on a compromise: raking stops once a round moves less than the
+    tolerance of all weight, or brings the sums no closer to the targets.
     """
     shared_dir(cells.sparkSession)
     natural = cells.where("tokens > 0").groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).toPandas()
@@ -108,6 +111,7 @@ def rake(cells: DataFrame, temperature: float) -> DataFrame:
     shares = sources.agg(F.sum(F.col("all") ** temperature)).first()[0]
     sources = sources.withColumn("target", F.col("all") ** temperature / F.lit(shares)).drop("all").checkpoint()
     factors = np.ones((len(langs), len(topics)))
+    error = np.inf
     while True:
         fixed = F.array(*map(F.lit, factors.ravel().tolist()))
         sums = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["tokens"] * F.element_at(fixed, c["place"]))
@@ -117,29 +121,35 @@ def rake(cells: DataFrame, temperature: float) -> DataFrame:
         for row in found:
             table[row.place - 1] = row.tokens
         new = _fit_sides(table.reshape(factors.shape), of_lang, of_topic)
-        moved = (table.reshape(factors.shape) * np.abs(new - factors)).sum()
-        factors = new
-        if moved <= TOLERANCE:
+        table = table.reshape(factors.shape)
+        moved = (table * np.abs(new - factors)).sum()
+        last, error = error, np.abs((table * factors).sum(1) - of_lang).sum() + np.abs((table * factors).sum(0) - of_topic).sum()
+        if moved <= TOLERANCE or error > GAIN * last:
+            # The sources' factors belong to the factors they were fitted with, so these are the ones to keep.
             rate = F.col("by") * F.element_at(F.array(*map(F.lit, factors.ravel().tolist())), F.col("c.place"))
             return rated.select("source", "c.lang", "c.topic", "c.tokens", rate.alias("rate"))
+        factors = new
 
 
 def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:
     """``rates`` with the probability of drawing a document of each cell.
 
     Probabilities follow the rates; where that asks for more than a cell has, the cell is taken whole and the others make
-    up for it, until the expected tokens are ``kept_tokens`` of all.
+    up for it, so that the expected tokens are ``kept_tokens`` of all. The scale comes from a histogram of the rates.
     """
-    wanted = kept_tokens * (rates.agg(F.sum("tokens")).first()[0] or 0)
+    bins = rates.where("rate > 0").groupBy(F.floor(F.log2("rate") * 256).alias("bin")) \
+                .agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("rate")).alias("weight")).orderBy(F.desc("bin")).toPandas()
+    tokens, weight = bins.tokens.to_numpy(float), bins.weight.to_numpy(float)
+    wanted = kept_tokens * float(rates.agg(F.sum("tokens")).first()[0] or 0)
     scale = 0.0
-    while True:
-        full = F.col("rate") * scale >= 1
-        row = rates.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)).alias("taken"),
-                        F.sum(F.when(full, 0.0).otherwise(F.col("tokens") * F.col("rate"))).alias("open")).first()
-        new = (wanted - row.taken) / row.open if row.open else scale
-        if new <= scale * (1 + 1e-9):
-            return rates.withColumn("probability", F.least(F.lit(1.0), F.col("rate") * scale))
-        scale = new
+    for whole in range(len(bins)):  # the bins of the highest rates are taken whole
+        scale = (wanted - tokens[:whole].sum()) / weight[whole:].sum()
+        if scale * weight[whole] <= tokens[whole]:
+            break
+    else:
+        scale = float("inf") if len(bins) else 0.0  # even all cells that have a weight aren't enough
+    chance = F.when(F.col("rate") > 0, F.least(F.lit(1.0), F.col("rate") * scale)).otherwise(0.0)
+    return rates.withColumn("probability", chance)
 
 
 def mix_documents(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
