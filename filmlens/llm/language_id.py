@@ -16,6 +16,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from filmlens.sources.tables import read_table
 
@@ -103,7 +104,7 @@ def _fit(sample: DataFrame, label: Callable[[Column], Column], classes: list[str
     for a, b in combinations(classes, 2):
         rows = sample.select("features", F.when(label(F.col("lang")) == a, 1.0).when(label(F.col("lang")) == b, 0.0).alias("label")).where("label is not null")
         model = LinearSVC(maxIter=15, regParam=0.001, standardization=False, aggregationDepth=2).fit(rows)
-        weights = model.coefficients.toArray()
+        weights = np.array(model.coefficients.toArray())  # a copy: Spark's may be read-only
         weights[0] = 0
         out.append((a, b, weights, model.intercept))
     return out
@@ -113,7 +114,7 @@ def train(labelled: DataFrame) -> tuple[dict[str, list[str]], Machines]:
     """The languages of each family and the machines for all pairs, from ``labelled`` (text, lang)."""
     labelled = labelled.where("text is not null and lang is not null")
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("share", F.col("n") / F.sum("n").over(_all())).where(F.col("share") >= LEAST_SHARE).collect()}
+              .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))).where(F.col("share") >= LEAST_SHARE).collect()}
     families: dict[str, list[str]] = {}
     for language in sorted(counts):
         families.setdefault(family(language), []).append(language)
@@ -138,12 +139,6 @@ def train(labelled: DataFrame) -> tuple[dict[str, list[str]], Machines]:
     return families, Machines(fitted)
 
 
-def _all():
-    from pyspark.sql.window import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def predict(documents: DataFrame, families: dict[str, list[str]], machines: Machines) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``documents`` (doc_id, text).
 
