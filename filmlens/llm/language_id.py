@@ -28,6 +28,7 @@ FAMILIES = {
 }
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 1_000  # labelled documents of a language that the machines learn from, about
+SAMPLE_PARTS = 16  # tasks that train at once
 LEAST_SHARE = 0.001  # of the labelled documents; rarer values of lang are not learned
 CHUNK_BYTES = 2_000_000
 _LETTERS = np.arange(256, dtype=np.uint32)
@@ -122,7 +123,9 @@ def train(labelled: DataFrame) -> tuple[dict[str, list[str]], Machines]:
     for language, n in counts.items():
         share = F.when(F.col("lang") == language, SAMPLE_PER_LANGUAGE / n).otherwise(share)
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    sample = labelled.where(chosen).select("lang", "text").mapInArrow(_frequencies, "lang string, shares array<double>") \
+    # Copies of a chosen text count once: however many there are, the sample keeps its bound.
+    sample = labelled.where(chosen).select("lang", "text").distinct().repartition(SAMPLE_PARTS) \
+                     .mapInArrow(_frequencies, "lang string, shares array<double>") \
                      .select("lang", array_to_vector("shares").alias("features")).persist()
     of_family = {x: name for name, members in families.items() for x in members}
 
