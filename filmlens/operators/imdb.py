@@ -13,6 +13,7 @@ from filmlens.functions.text import token_sorted
 from filmlens.operators.conform import require_columns
 from filmlens.operators.dedupe import unmatched_keys, union_matches
 from filmlens.operators.similarity import best_scores
+from filmlens.session import shared_dir
 
 BASICS_REQUIRED = ("tconst", "primaryTitle", "startYear", "genres")
 RATINGS_REQUIRED = ("tconst", "averageRating", "numVotes")
@@ -82,7 +83,9 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
     """
     r = ratings
     exact = titles.join(r, titles["imdb_id"] == r["tconst"]).drop("tconst", "rating_title", "line_no")
-    left_over, right_over = unmatched_keys(titles, r, "imdb_id", "tconst")
+    shared_dir(titles.sparkSession)
+    # Both leftovers are used many times below; stored, they cost one scan of either table.
+    left_over, right_over = (side.checkpoint() for side in unmatched_keys(titles, r, "imdb_id", "tconst"))
 
     empty_review = titles.sparkSession.createDataFrame(
         [], "imdb_id string, title string, best_match string, score double")

@@ -9,7 +9,7 @@ from filmlens.functions.dates import release_year
 from filmlens.operators import linking, quality, reception
 from filmlens.plans.catalog import catalog
 from filmlens.plans.common import run_home
-from filmlens.plans.sources import (combined, imdb_tables, rt_reviews_clean, rt_tables,
+from filmlens.plans.sources import (combined, films_with_rt, imdb_tables, rt_reviews_clean, rt_tables,
                                     reviews_with_genres)
 from filmlens.sources.delimited import export_csv
 from filmlens.sources.sinks import replace_table
@@ -34,12 +34,12 @@ def extreme_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_critic_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return reception.top_critic_effect(rt_reviews_clean(spark, folder), combined(spark, folder),
+    return reception.top_critic_effect(rt_reviews_clean(spark, folder), films_with_rt(spark, folder),
                                        catalog(spark, folder).genres)
 
 
 def distributor_tier_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reception.distributor_tier_performance(catalog(spark, folder).financials, combined(spark, folder),
+    return reception.distributor_tier_performance(catalog(spark, folder).financials, films_with_rt(spark, folder),
                                                   read_table(spark, folder, "distributor_tiers"))
 
 
@@ -60,7 +60,7 @@ def cross_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def film_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return reception.film_scorecard(combined(spark, folder), catalog(spark, folder).financials,
+    return reception.film_scorecard(films_with_rt(spark, folder), catalog(spark, folder).financials,
                                     rt_reviews_clean(spark, folder))
 
 
@@ -86,7 +86,7 @@ def approx_distinct_critics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return reception.release_year_mismatches(combined(spark, folder), rt_tables(spark, folder).movies)
+    return reception.release_year_mismatches(films_with_rt(spark, folder), rt_tables(spark, folder).movies)
 
 
 def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,12 @@ def imdb_tables(spark: SparkSession, folder: str, with_review: bool = False) ->
 
 
 def imdb_rated(spark: SparkSession, folder: str) -> DataFrame:
-    """Rated horror titles: exact tconst matches plus accepted fuzzy title matches."""
-    return imdb_tables(spark, folder).merge.rated.select(*imdb.RATED_COLUMNS)
+    """Rated horror titles: exact tconst matches plus accepted fuzzy title matches.
+
+    The link is run once and stored, so plans built on it read a small table.
+    """
+    rated = imdb_tables(spark, folder).merge.rated.select(*imdb.RATED_COLUMNS)
+    return replace_table(rated, f"{run_home(spark, folder, 'imdb_link')}/rated")
 
 
 def imdb_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +98,17 @@ def rt_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combined(spark: SparkSession, folder: str) -> DataFrame:
-    """Lazy combined view: clean films with their IMDb and RT matches."""
+    """Combined view: clean films with their IMDb and RT matches."""
     return linking.combined_view(catalog(spark, folder).films, imdb_rated(spark, folder),
                                  rt_movies_clean(spark, folder))
 
 
+def films_with_rt(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined view for jobs that don't look at IMDb: its IMDb columns are NULL and the IMDb link isn't run."""
+    no_ratings = spark.createDataFrame([], "imdb_id string, title string, release_date_year int, vote_average double, vote_count long")
+    return linking.combined_view(catalog(spark, folder).films, no_ratings, rt_movies_clean(spark, folder))
+
+
 def combined_view(spark: SparkSession, folder: str) -> DataFrame:
     return combined(spark, folder).select(*linking.COMBINED_COLUMNS)
 
@@ -108,16 +118,5 @@ def analysis_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_with_genres(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.reviews_with_genres(rt_reviews_clean(spark, folder), combined(spark, folder),
+    return linking.reviews_with_genres(rt_reviews_clean(spark, folder), films_with_rt(spark, folder),
                                        catalog(spark, folder).genres)
-
-
-def stored_combined(spark: SparkSession, folder: str) -> DataFrame:
-    """The combined view written once under the shared folder and read back.
-
-    Jobs that use it several times start from the stored table instead of
-    re-running the three-source join each time.
-    """
-    home = run_home(spark, folder, "combined")
-    return replace_table(combined(spark, folder), f"{home}/combined")
-

@@ -24,8 +24,9 @@ from filmlens.functions.dates import review_timestamp
 from filmlens.operators import crawl, linking, reception
 from filmlens.operators import rt as rt_ops
 from filmlens.plans.catalog import catalog
-from filmlens.plans.common import table_home
-from filmlens.plans.sources import combined, rt_tables
+from filmlens.plans.common import run_home, table_home
+from filmlens.plans.sources import films_with_rt, rt_tables
+from filmlens.sources.sinks import replace_table
 from filmlens.sources.tables import stream_table
 
 
@@ -109,7 +110,8 @@ def review_stream_genre_scores(spark: SparkSession, folder: str, max_files: int
     rows per genre) and the whole genre table is rewritten after each batch.
     """
     home = home or table_home(spark, folder, "review_genre_stream")
-    links = linking.film_genre_links(combined(spark, folder), catalog(spark, folder).genres)
+    links = linking.film_genre_links(films_with_rt(spark, folder), catalog(spark, folder).genres)
+    links = replace_table(links, f"{run_home(spark, folder, 'review_genre_links')}/links")  # not planned anew for each batch
     reviews = stream_clean_reviews(spark, folder, max_files)
     scored = reviews.where(F.col("normalized_score").isNotNull() & F.col("is_top_critic").isNotNull())
     routed = scored.join(links, "rt_id").select("genre_name", "is_top_critic", "normalized_score")
