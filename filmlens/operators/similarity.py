@@ -9,10 +9,10 @@ Each string is viewed as the set of its character occurrences ('a' first,
 'a' second, ...); the size of the overlap of two such sets bounds the LCS from
 above. A pair scoring at least ``t`` needs an overlap of at least
 ``t * (la + lb) / 200``, and by the prefix-filter lemma (Chaudhuri, Ganti and
-Kaushik 2006; Bayardo, Ma and Srikant 2007) the pair then shares an element
-among the rarest ``l - ceil(t * l / (200 - t)) + 1`` elements of each string.
-Candidates come from an equi-join on those prefix elements; only candidates
-are scored. The method is exact: no qualifying pair is missed.
+Kaushik 2006; Bayardo, Ma and Srikant 2007) the pair then shares k elements
+among the rarest ``l - ceil(t * l / (200 - t)) + k`` elements of each string.
+Candidates come from an equi-join on the subsets of k prefix elements, which
+are far rarer than single characters; only candidates are scored. The method is exact: no qualifying pair is missed.
 
 The LCS itself is computed in an Arrow-batched pandas UDF with the
 bit-parallel algorithm (Allison and Dix 1986; Hyyrö 2004): one pass over the
@@ -26,7 +26,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -72,6 +72,9 @@ def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+# Elements in a join key, by threshold: more make fewer candidates, but more keys where prefixes are long.
+SHARED_ELEMENTS = ((90, 3), (80, 2), (0, 1))
+
 # Ship the helpers above by value, so Python workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -87,17 +90,6 @@ def similarity(a: Column, b: Column) -> Column:
     return score_of(lcs_length(sa, sb), F.length(sa), F.length(sb))
 
 
-def _prefix_size(n: Column, threshold: int) -> Column:
-    """Prefix length l - alpha + 1 with alpha = ceil(t * l / (200 - t)), at least 1 element kept.
-
-    Threshold 0 stands for 'score above 0': any shared character, the whole set.
-    """
-    if threshold <= 0:
-        return n
-    alpha = F.floor((n * threshold + (200 - threshold) - 1) / (200 - threshold))
-    return F.greatest(n - alpha + 1, F.lit(1))
-
-
 def _elements(strings: DataFrame) -> DataFrame:
     """(s, blk, n, e): one row per character occurrence 'c' + '#' + k of each string."""
     chars = F.split(F.col("s"), "")
@@ -107,11 +99,24 @@ def _elements(strings: DataFrame) -> DataFrame:
     return strings.select("s", "blk", F.length("s").alias("n"), F.explode(occ).alias("e"))
 
 
-def _prefixes(elems: DataFrame, freq: DataFrame, threshold: int) -> DataFrame:
-    ranked = elems.join(freq, "e")
-    w = Window.partitionBy("s", "blk").orderBy("df", "e")
-    ranked = ranked.withColumn("r", F.row_number().over(w))
-    return ranked.where(F.col("r") <= _prefix_size(F.col("n"), threshold)).select("s", "blk", "n", "e", "r")
+def _keys(elems: DataFrame, freq: DataFrame, threshold: int, shared: int) -> DataFrame:
+    """(s, blk, n, e, r): a key ``e`` for each subset of ``shared`` elements of a string's prefix; r is the first one's rank.
+
+    ``least`` is the smallest overlap with any string that reaches the threshold. Strings so short that it lies below
+    ``shared`` are padded with blanks, so that their smaller subsets are keys as well.
+    """
+    n, least = F.col("n"), F.col("least")
+    rows = elems.join(freq, "e").groupBy("s", "blk").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "e"))).alias("all")) \
+                .withColumn("least", F.greatest(F.ceil(n * threshold / (200 - threshold)), F.lit(1)).cast("int"))
+    prefix = F.slice(F.col("all.e"), F.lit(1), n - least + shared)
+    rows = rows.select("s", "blk", "n", F.concat(prefix, F.array_repeat(F.lit(""), F.greatest(shared - least, F.lit(0)))).alias("order"),
+                       F.lit("").alias("e"), F.lit(0).alias("r"), F.lit(0).alias("used"))
+    for step in range(shared):
+        rest = F.slice("order", F.col("used") + 1, F.size("order"))
+        rows = rows.select("*", F.posexplode(rest).alias("skipped", "next")) \
+                   .select("s", "blk", "n", "order", F.concat("e", "next").alias("e"),
+                           (F.col("r") if step else F.col("skipped") + 1).alias("r"), (F.col("used") + F.col("skipped") + 1).alias("used"))
+    return rows.where("e != ''").select("s", "blk", "n", "e", "r")
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
@@ -127,9 +132,10 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     le, re_ = _elements(lstr), _elements(rstr)
     # Element frequency over both sides: rare elements make selective prefixes.
     freq = le.select("e").unionByName(re_.select("e")).groupBy("e").agg(F.count(F.lit(1)).alias("df"))
-    lp = _prefixes(le, freq, threshold).select(F.col("s").alias("ls"), "blk", F.col("n").alias("la"), "e",
+    shared = next(k for least, k in SHARED_ELEMENTS if threshold >= least)
+    lp = _keys(le, freq, threshold, shared).select(F.col("s").alias("ls"), "blk", F.col("n").alias("la"), "e",
                                                 F.col("r").alias("ra"))
-    rp = _prefixes(re_, freq, threshold).select(F.col("s").alias("rs"), "blk", F.col("n").alias("lb"), "e",
+    rp = _keys(re_, freq, threshold, shared).select(F.col("s").alias("rs"), "blk", F.col("n").alias("lb"), "e",
                                                  F.col("r").alias("rb"))
     joined = lp.join(rp, ["e", "blk"])
     if threshold > 0:
