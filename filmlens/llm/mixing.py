@@ -58,7 +58,9 @@ def with_topics(documents: DataFrame, scratch: Scratch) -> DataFrame:
     profiles = profiles.withColumn("features", array_to_vector(F.col("words").cast("array<double>"))).drop("words")
     filled = profiles.where("tokens > 0")
     share = TOPIC_SAMPLE / max(filled.count(), 1)
-    sample = filled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("features").persist()
+    # The first cluster centres depend on where rows lie, so the sample has a fixed order.
+    sample = filled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000) \
+                   .repartition(16, "doc_id").sortWithinPartitions("doc_id", "tokens").select("features").persist()
     if sample.count() < TOPICS:
         return profiles.select("doc_id", "source", "lang", F.lit(0).alias("topic"), "tokens")
     model = KMeans(k=TOPICS, seed=7, maxIter=10, predictionCol="topic").fit(sample)
