@@ -71,7 +71,7 @@ def _light_limit(lists: float) -> int:
 def _keys(values: np.ndarray, frequent: np.ndarray, light: int) -> np.ndarray:
     """The join keys of one set; ``frequent`` is sorted by hash, column 1 has the places in the global order."""
     n = len(values)
-    if n < 5:
+    if n < 4:
         return np.empty(0, np.uint64)  # links with equal sets only
     need = n - _needed(n) + 2
     hot = np.zeros(n, bool)

@@ -50,6 +50,13 @@ def test_ngram_join_finds_every_link(spark):
     assert all(r.n_shingles == len(_set(texts[r.doc_id])) for r in found)
 
 
+def test_ngram_join_links_four_shingles_with_five(spark):
+    words = "one two three four five six seven eight"
+    texts = {1: words, 2: f"{words} nine", 3: "a b c d e f g h", 4: "z a b c d e f g h", 5: "p q r s t u v", 6: "p q r s t u v w"}
+    found = ngram_components(spark.createDataFrame([(i, t, "f") for i, t in texts.items()], DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
+
+
 def test_ngram_join_of_nothing(spark):
     assert ngram_components(spark.createDataFrame([], DOCS)).count() == 0
     assert ngram_components(spark.createDataFrame([(None, "a b c d e f", "")], DOCS)).count() == 0
