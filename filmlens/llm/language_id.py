@@ -16,7 +16,6 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from filmlens.sources.tables import read_table
 
@@ -29,7 +28,6 @@ FAMILIES = {
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 1_000  # labelled documents of a language that the machines learn from, about
 SAMPLE_PARTS = 16  # tasks that train at once
-LEAST_SHARE = 0.001  # of the labelled documents; rarer values of lang are not learned
 CHUNK_BYTES = 2_000_000
 _LETTERS = np.arange(256, dtype=np.uint32)
 _LETTERS[:128] = [c if chr(c).isalpha() else 32 for c in range(128)]
@@ -114,26 +112,21 @@ def _fit(sample: DataFrame, label: Callable[[Column], Column], classes: list[str
 def train(labelled: DataFrame) -> tuple[dict[str, list[str]], Machines]:
     """The languages of each family and the machines for all pairs, from ``labelled`` (text, lang)."""
     labelled = labelled.where("text is not null and lang is not null")
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))).where(F.col("share") >= LEAST_SHARE).collect()}
+    # Counting texts without their copies leaves some of every language in the sample, however often it repeats itself.
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()
     families: dict[str, list[str]] = {}
-    for language in sorted(counts):
+    for language in sorted(r.lang for r in counts):
         families.setdefault(family(language), []).append(language)
-    share = F.lit(0.0)
-    for language, n in counts.items():
-        share = F.when(F.col("lang") == language, SAMPLE_PER_LANGUAGE / n).otherwise(share)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    sizes = labelled.sparkSession.createDataFrame([(r.lang, SAMPLE_PER_LANGUAGE / r.n) for r in counts], "lang string, share double")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     # Copies of a chosen text count once: however many there are, the sample keeps its bound.
-    sample = labelled.where(chosen).select("lang", "text").distinct().repartition(SAMPLE_PARTS) \
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text").distinct().repartition(SAMPLE_PARTS) \
                      .mapInArrow(_frequencies, "lang string, shares array<double>") \
                      .select("lang", array_to_vector("shares").alias("features")).persist()
     of_family = {x: name for name, members in families.items() for x in members}
 
     def named(lang: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for language, name in of_family.items():
-            out = F.when(lang == language, name).otherwise(out)
-        return out
+        return F.element_at(F.create_map(*[F.lit(x) for pair in of_family.items() for x in pair]), lang)
 
     fitted = _fit(sample, named, list(families))
     for members in families.values():

@@ -86,6 +86,13 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(12_000).select(F.concat(F.lit("the weather of this week number "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.range(9).select(F.concat(F.lit("zakwi bodzu kyrra "), "id").alias("text"), F.lit("qx").alias("lang"))
+    asked = spark.createDataFrame([(1, "bodzu kyrra zakwi"), (2, "this week the weather")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict(asked, *train(common.union(rare))).collect()} == {1: "qx", 2: "en"}
+
+
 def test_languages_without_letters_or_labels(spark, docs):
     found = predict(docs, *train(spark.createDataFrame([], "text string, lang string"))).collect()
     assert {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
