@@ -2,8 +2,8 @@
 
 The index is cut into shards of bounded size. In every shard NN-descent improves a random graph: Spark joins each vector
 to the neighbours of its neighbours, in both directions, and the nearest of them become its neighbours in the next round.
-A query searches each shard greedily: from a few entry points it always moves on from the nearest vector not yet
-expanded, until all in its beam are. The shards' findings are merged by exact inner product in double precision.
+A query searches each shard greedily: from entry points that lead to every vector of the shard it always moves on from the
+nearest one not yet expanded, until all in its beam are. The shards' findings are merged by exact inner product in double precision.
 
 Equal vectors are one node, so a vector with any number of copies neither fills its neighbours' lists nor cuts them off.
 """
@@ -24,7 +24,7 @@ SHARD_ROWS = 4096  # on average
 NEIGHBOURS = 20
 ROUNDS = 5  # of NN-descent; recall is measured in the tests
 BEAM = 64
-ENTRIES = 32
+ENTRIES = 32  # at least; each part of a graph that these don't lead to has one more
 QUERY_BLOCK = 512
 _GRAPH = "shard int, node int, near array<int>"
 
@@ -84,18 +84,38 @@ def build_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return graph
 
 
+def entry_points(near: np.ndarray) -> np.ndarray:
+    """Places from which the neighbour lists lead to every row, ENTRIES of them evenly spaced."""
+    count = len(near)
+    entries = np.unique(np.linspace(0, count - 1, min(ENTRIES, count)).astype(int))
+    reached = np.zeros(count + 1, bool)
+    reached[count] = True  # stands for no neighbour
+    fresh, more = entries, []
+    while True:
+        reached[fresh] = True
+        while len(fresh):
+            others = np.unique(near[fresh])
+            fresh = others[~reached[others]]
+            reached[fresh] = True
+        if reached.all():
+            return np.concatenate([entries, np.array(more, int)])
+        more.append(int(reached.argmin()))
+        fresh = np.array(more[-1:])
+
+
 def greedy_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of the k nearest found of each query; ``near`` has a row of neighbours for each row of x, -1 for none.
+    """Places and scores of the k nearest found of each query; ``near`` has a row of neighbours for each row of x, len(x) for none.
 
     All queries move on together, each from its own nearest vector that is not yet expanded.
     """
     count, beam = len(x), max(BEAM, 2 * k)
     seen = np.zeros((len(queries), count + 1), bool)
     seen[:, count] = True  # stands for no neighbour
-    entries = np.unique(np.linspace(0, count - 1, min(ENTRIES, count)).astype(int))
+    entries = entry_points(near)
     seen[:, entries] = True
-    found = np.tile(entries, (len(queries), 1))
     scores = queries @ x[entries].T
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
+    found, scores = entries[order], np.take_along_axis(scores, order, 1)
     done = np.zeros(found.shape, bool)
     rows = np.arange(len(queries))
     while len(rows):

@@ -106,3 +106,17 @@ def test_neighbours_reach_the_nearest(spark, vectors):
     assert hits >= 0.9 * len(found)
     assert by_query[20] == _ranked(held, 20, 20)
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0), 20).count() == 0
+
+
+def test_neighbours_in_tight_clusters(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(100, 64))
+    rows = centres[np.arange(4000) % 100] + 0.5 * rng.normal(size=(4000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    held = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(held, held.where("vec_id % 21 = 0"), 20).collect()
+    queries = range(0, 4000, 21)
+    scores = rows @ rows[queries].T
+    scores[queries, range(len(queries))] = -1
+    wanted = {(q, int(i)) for q, column in zip(queries, np.argsort(-scores, axis=0)[:20].T) for i in column}
+    assert len(wanted & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(wanted)
