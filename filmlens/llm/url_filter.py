@@ -1,26 +1,27 @@
 """URL filtering: rules first, then a character language-model ratio.
 
-URLs that a rule decides train two variable-order Markov models, one of accepted and one of rejected URLs. A model keeps
-the n-grams that are frequent enough among all of their order, so it has a fixed size at any input, and mixes each order
-with the shorter ones (Witten-Bell smoothing). The other URLs are judged by the difference of the two log-likelihoods
+URLs that a rule decides train two variable-order Markov models, one of accepted and one of rejected URLs. Both have the
+counts of all n-grams, in a table that Spark joins with the n-grams of the URLs to be judged, and mix each order with the
+shorter ones (Witten-Bell smoothing). The other URLs are judged by the difference of the two log-likelihoods
 per character; its threshold is calibrated on a fifth of the decided URLs, which the models don't see.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlens.llm.storage import Scratch
 from filmlens.sources.tables import read_table
 
 ORDERS = 6  # the longest n-grams; a character is predicted from up to five before it
-KEPT_PER_ORDER = 20_000  # an n-gram stays if it makes up at least this fraction of its order, so no more can stay
+SIGNS = 129  # that a model tells apart
+BLOCK_URLS = 5_000  # judged in one task, about
 SCORE_STEP = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -59,61 +60,78 @@ def _characters(url: str) -> str:
     return "".join(c if c < "\x80" else "\x80" for c in seen.lower()) + "\n"
 
 
+def _longest(url: str | None) -> list[str]:
+    """The n-gram of the highest order that ends at each character of a URL."""
+    text = "\n" * (ORDERS - 1) + _characters(url or "")
+    return [text[k - ORDERS : k] for k in range(ORDERS, len(text) + 1)]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
         for url, verdict in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            text = "\n" * (ORDERS - 1) + _characters(url)
-            for order in range(1, ORDERS + 1):
-                counts.update((verdict, text[k - order : k]) for k in range(ORDERS, len(text) + 1))
+            for gram in _longest(url):
+                counts.update((verdict, gram[k:]) for k in range(ORDERS))
         yield pa.RecordBatch.from_pydict({
             "verdict": pa.array([k[0] for k in counts], pa.string()), "gram": pa.array([k[1] for k in counts], pa.string()),
             "n": pa.array(list(counts.values()), pa.int64())})
 
 
-class MarkovModel:
-    """Smoothed variable-order model of characters, from the counts of n-grams."""
-
-    def __init__(self, counts: dict[str, int]) -> None:
-        self.counts = counts
-        self.totals: dict[str, int] = defaultdict(int)
-        self.kinds: dict[str, int] = defaultdict(int)
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-        self.known: dict[str, float] = {}
-
-    def log_probability(self, gram: str) -> float:
-        """Of the last character after the others."""
-        if gram not in self.known:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            p = 1 / 129
-            for k in range(len(gram) - 1, -1, -1):
-                context = gram[k:-1]
-                if context not in self.totals:
-                    break
-                kinds = self.kinds[context]
-                p = (self.counts.get(gram[k:], 0) + kinds * p) / (self.totals[context] + kinds)
-            self.known[gram] = math.log(p)
-        return self.known[gram]
-
-
-def _scored(urls: DataFrame, grams: dict[str, dict[str, int]]) -> DataFrame:
-    """``urls`` (page_id, url, wanted) with the accepted model's lead in log-likelihood per character as ``score``."""
-    shared = urls.sparkSession.sparkContext.broadcast(grams)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        good, bad = (MarkovModel(shared.value.get(v, {})) for v in ("allow", "block"))
-        for batch in batches:
-            scores = []
-            for url in batch.column(1).to_pylist():
-                text = "\n" * (ORDERS - 1) + _characters(url or "")
-                parts = [text[k - ORDERS : k] for k in range(ORDERS, len(text) + 1)]
-                scores.append(sum(good.log_probability(x) - bad.log_probability(x) for x in parts) / len(parts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["page_id", "url", "given", "score"])
-
-    return urls.select("page_id", "url", "given").mapInArrow(run, "page_id long, url string, given string, score double")
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of the URLs of each block, once for a batch."""
+    for batch in batches:
+        found = {(block, gram) for block, url in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for gram in _longest(url)}
+        yield pa.RecordBatch.from_pydict({"block": pa.array([x for x, _ in found], pa.int64()), "gram": pa.array([x for _, x in found], pa.string())})
+
+
+def _followers(counts: DataFrame) -> DataFrame:
+    """What follows each context in accepted (good) and in rejected (bad) URLs, from (verdict, gram, n)."""
+    both = counts.groupBy("gram").agg(*[F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(name) for v, name in (("allow", "good"), ("block", "bad"))])
+    return both.groupBy(F.substring("gram", F.lit(1), F.length("gram") - 1).alias("context")) \
+               .agg(F.map_from_entries(F.collect_list(F.struct(F.substring("gram", F.length("gram"), F.lit(1)), F.struct("good", "bad")))).alias("next"),
+                    F.sum("good").alias("good"), F.count_if(F.col("good") > 0).alias("good_kinds"),
+                    F.sum("bad").alias("bad"), F.count_if(F.col("bad") > 0).alias("bad_kinds"))
+
+
+def _leads(grams: DataFrame, followers: DataFrame) -> DataFrame:
+    """(gram, lead): by how much the accepted model's log-probability of the last character exceeds the rejected one's."""
+    order = F.col("order")
+    parts = grams.select("gram", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))).alias("order")) \
+                 .withColumn("context", F.substring("gram", ORDERS + 1 - order, order - 1))
+    # Contexts of up to two characters are few, and each belongs to many n-grams.
+    short = F.length("context") < 3
+    met = parts.where(short).join(F.broadcast(followers.where(short)), "context").unionByName(parts.where(~short).join(followers.where(~short), "context"))
+    seen = F.element_at("next", F.substring("gram", F.lit(ORDERS), F.lit(1)))
+    step = F.struct("order", "good", "good_kinds", "bad", "bad_kinds", *[F.coalesce(seen[x], F.lit(0)).alias(f"{x}_n") for x in ("good", "bad")])
+    steps = met.groupBy("gram").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+
+    def chance(side: str) -> Column:
+        def longer(p: Column, s: Column) -> Column:
+            kinds = s[f"{side}_kinds"]
+            return F.when(s[side] > 0, (s[f"{side}_n"] + kinds * p) / (s[side] + kinds)).otherwise(p)
+        return F.aggregate("steps", F.lit(1 / SIGNS), longer)
+
+    return steps.select("gram", (F.log(chance("good")) - F.log(chance("bad"))).alias("lead"))
+
+
+def _judged(urls: pa.Table, leads: pa.Table) -> pa.Table:
+    known = dict(zip(leads.column("gram").to_pylist(), leads.column("lead").to_pylist()))
+    scores = []
+    for url in urls.column("url").to_pylist():
+        parts = _longest(url)
+        scores.append(sum(known[x] for x in parts) / len(parts))
+    return urls.select(["page_id", "url", "given"]).append_column("score", pa.array(scores, pa.float64()))
+
+
+def _scored(urls: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``urls`` (page_id, url, given) with the accepted model's lead in log-likelihood per character as ``score``."""
+    followers = scratch.keep(_followers(counts), "followers")
+    blocks = max(1, -(-urls.count() // BLOCK_URLS))
+    urls = urls.select("page_id", "url", "given", F.pmod(F.xxhash64("page_id", "url"), F.lit(blocks)).alias("block"))
+    asked = scratch.keep(urls.select("block", "url").mapInArrow(_asked, "block long, gram string").distinct(), "asked")
+    leads = asked.join(_leads(asked.select("gram").distinct(), followers), "gram")
+    scored = urls.groupBy("block").cogroup(leads.groupBy("block")).applyInArrow(_judged, "page_id long, url string, given string, score double")
+    return scratch.keep(scored, "scored")
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -141,21 +159,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule, given = matching_rule(F.col("host"), F.col("path"), rules)
     judged = judged.select("*", rule.alias("rule"), given.alias("given"))
     tested = F.pmod(F.crc32("url"), F.lit(5)) == 0
-    counts = judged.where(F.col("given").isNotNull() & ~tested).select("url", "given") \
-                   .mapInArrow(_count, "verdict string, gram string, n long").groupBy("verdict", "gram").agg(F.sum("n").alias("n"))
-    totals = {(r.verdict, r.size): r.n for r in counts.groupBy("verdict", F.length("gram").alias("size")).agg(F.sum("n").alias("n")).collect()}
-    least = F.lit(0)
-    for (verdict, size), n in totals.items():
-        least = F.when((F.col("verdict") == verdict) & (F.length("gram") == size), n / KEPT_PER_ORDER).otherwise(least)
-    grams: dict[str, dict[str, int]] = defaultdict(dict)
-    for r in counts.where(F.col("n") >= least).collect():
-        grams[r.verdict][r.gram] = r.n
-    open_ = judged.where("rule is null")
-    if len(grams) == 2:
-        limit = _threshold(_scored(judged.where(F.col("given").isNotNull() & tested), dict(grams)))
-        scores = _scored(open_, dict(grams))
+    training = judged.where(F.col("given").isNotNull() & ~tested)
+    if training.select("given").distinct().count() == 2:
+        counts = training.select("url", "given").mapInArrow(_count, "verdict string, gram string, n long")
+        scored = _scored(judged.where(F.col("given").isNull() | tested), counts, Scratch(pages.sparkSession, "url-filter"))
+        limit, scores = _threshold(scored.where("given is not null")), scored.where("given is null")
     else:
-        limit, scores = 0.0, open_.select("page_id", "url", "given", F.lit(0.0).alias("score"))
+        limit, scores = 0.0, judged.where("given is null").select("page_id", "url", "given", F.lit(0.0).alias("score"))
     columns = ["page_id", "host", "path", "rule", "verdict", "score"]
     ruled = judged.where("rule is not null").select("page_id", "host", "path", "rule", F.col("given").alias("verdict"), F.lit(None).cast("double").alias("score"))
     learned = scores.select("page_id", host.alias("host"), path.alias("path"), F.lit(None).cast("string").alias("rule"),

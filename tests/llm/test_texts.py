@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
+import random
 import urllib.parse
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -80,6 +83,29 @@ def test_url_rules_and_model(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def _log_chance(gram: str, counts: Counter) -> float:
+    p = 1 / 129
+    for k in range(5, -1, -1):
+        after = [n for x, n in counts.items() if len(x) == 6 - k and x[:-1] == gram[k:-1]]
+        p = (counts[gram[k:]] + len(after) * p) / (sum(after) + len(after)) if after else p
+    return math.log(p)
+
+
+def test_url_models_count_every_ngram(spark):
+    rng = random.Random(2)
+    paths = [f"/{kind}/{''.join(rng.choices('abcdefgh', k=20))}" for kind in ("es", "fr") for _ in range(1500)]
+    urls = [f"http://example.org{p}" for p in paths] + ["http://com/abcdefgh"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).where("rule is null").first()
+    good, bad = Counter(), Counter()
+    for url, path in zip(urls, paths):
+        text = "\n" * 5 + path + "\n"
+        if zlib.crc32(url.encode()) % 5:
+            (bad if path.startswith("/es/") else good).update(text[k - n : k] for n in range(1, 7) for k in range(6, len(text) + 1))
+    text = "\n" * 5 + "/abcdefgh\n"
+    leads = [_log_chance(text[k - 6 : k], good) - _log_chance(text[k - 6 : k], bad) for k in range(6, len(text) + 1)]
+    assert found.score == pytest.approx(sum(leads) / len(leads))
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     found = document_languages(spark, sf001).where("held_out").join(truth, "doc_id")
