@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,38 +50,40 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return rule, verdict
 
 
-def _characters(url: str) -> str:
-    """A URL as the models see it: subdomains, path and query in lower case, one sign for all characters beyond ASCII.
+def _characters(url: str, domains: tuple[str, ...]) -> str:
+    """A URL as the models see it: host, path and query in lower case, one sign for all characters beyond ASCII.
 
-    The last two labels of the host are left out: rules name them, so in what rules decide they tell too much.
+    The longest of ``domains`` that the host ends with is left out: rules name these, so in what rules decide they tell
+    too much.
     """
     address = url.partition("://")[2] or url
     host = re.match("[^/?#]*", address)[0]
-    seen = ".".join(host.split(".")[:-2]) + address[len(host) :]
+    named = max((d for d in domains if f".{host.lower()}".endswith(f".{d}")), key=len, default="")
+    seen = host[: len(host) - len(named)].removesuffix("." if named else "") + address[len(host) :]
     return "".join(c if c < "\x80" else "\x80" for c in seen.lower()) + "\n"
 
 
-def _longest(url: str | None) -> list[str]:
+def _longest(url: str | None, domains: tuple[str, ...]) -> list[str]:
     """The n-gram of the highest order that ends at each character of a URL."""
-    text = "\n" * (ORDERS - 1) + _characters(url or "")
+    text = "\n" * (ORDERS - 1) + _characters(url or "", domains)
     return [text[k - ORDERS : k] for k in range(ORDERS, len(text) + 1)]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(domains: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
         for url, verdict in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for gram in _longest(url):
+            for gram in _longest(url, domains):
                 counts.update((verdict, gram[k:]) for k in range(ORDERS))
         yield pa.RecordBatch.from_pydict({
             "verdict": pa.array([k[0] for k in counts], pa.string()), "gram": pa.array([k[1] for k in counts], pa.string()),
             "n": pa.array(list(counts.values()), pa.int64())})
 
 
-def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _asked(domains: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams of the URLs of each block, once for a batch."""
     for batch in batches:
-        found = {(block, gram) for block, url in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for gram in _longest(url)}
+        found = {(block, gram) for block, url in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for gram in _longest(url, domains)}
         yield pa.RecordBatch.from_pydict({"block": pa.array([x for x, _ in found], pa.int64()), "gram": pa.array([x for _, x in found], pa.string())})
 
 
@@ -114,23 +117,25 @@ def _leads(grams: DataFrame, followers: DataFrame) -> DataFrame:
     return steps.select("gram", (F.log(chance("good")) - F.log(chance("bad"))).alias("lead"))
 
 
-def _judged(urls: pa.Table, leads: pa.Table) -> pa.Table:
-    known = dict(zip(leads.column("gram").to_pylist(), leads.column("lead").to_pylist()))
-    scores = []
-    for url in urls.column("url").to_pylist():
-        parts = _longest(url)
-        scores.append(sum(known[x] for x in parts) / len(parts))
-    return urls.select(["page_id", "url", "given"]).append_column("score", pa.array(scores, pa.float64()))
+def _judge(domains: tuple[str, ...]):
+    def run(urls: pa.Table, leads: pa.Table) -> pa.Table:
+        known = dict(zip(leads.column("gram").to_pylist(), leads.column("lead").to_pylist()))
+        scores = []
+        for url in urls.column("url").to_pylist():
+            parts = _longest(url, domains)
+            scores.append(sum(known[x] for x in parts) / len(parts))
+        return urls.select(["page_id", "url", "given"]).append_column("score", pa.array(scores, pa.float64()))
+    return run
 
 
-def _scored(urls: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:
+def _scored(urls: DataFrame, counts: DataFrame, domains: tuple[str, ...], scratch: Scratch) -> DataFrame:
     """``urls`` (page_id, url, given) with the accepted model's lead in log-likelihood per character as ``score``."""
     followers = scratch.keep(_followers(counts), "followers")
     blocks = max(1, -(-urls.count() // BLOCK_URLS))
     urls = urls.select("page_id", "url", "given", F.pmod(F.xxhash64("page_id", "url"), F.lit(blocks)).alias("block"))
-    asked = scratch.keep(urls.select("block", "url").mapInArrow(_asked, "block long, gram string").distinct(), "asked")
+    asked = scratch.keep(urls.select("block", "url").mapInArrow(partial(_asked, domains), "block long, gram string").distinct(), "asked")
     leads = asked.join(_leads(asked.select("gram").distinct(), followers), "gram")
-    scored = urls.groupBy("block").cogroup(leads.groupBy("block")).applyInArrow(_judged, "page_id long, url string, given string, score double")
+    scored = urls.groupBy("block").cogroup(leads.groupBy("block")).applyInArrow(_judge(domains), "page_id long, url string, given string, score double")
     return scratch.keep(scored, "scored")
 
 
@@ -159,10 +164,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule, given = matching_rule(F.col("host"), F.col("path"), rules)
     judged = judged.select("*", rule.alias("rule"), given.alias("given"))
     tested = F.pmod(F.crc32("url"), F.lit(5)) == 0
+    domains = tuple({text.partition("/")[0] for _, text in rules})
     training = judged.where(F.col("given").isNotNull() & ~tested)
     if training.select("given").distinct().count() == 2:
-        counts = training.select("url", "given").mapInArrow(_count, "verdict string, gram string, n long")
-        scored = _scored(judged.where(F.col("given").isNull() | tested), counts, Scratch(pages.sparkSession, "url-filter"))
+        counts = training.select("url", "given").mapInArrow(partial(_count, domains), "verdict string, gram string, n long")
+        scored = _scored(judged.where(F.col("given").isNull() | tested), counts, domains, Scratch(pages.sparkSession, "url-filter"))
         limit, scores = _threshold(scored.where("given is not null")), scored.where("given is null")
     else:
         limit, scores = 0.0, judged.where("given is null").select("page_id", "url", "given", F.lit(0.0).alias("score"))

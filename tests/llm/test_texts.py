@@ -106,6 +106,14 @@ def test_url_models_count_every_ngram(spark):
     assert found.score == pytest.approx(sum(leads) / len(leads))
 
 
+def test_url_models_see_the_name_of_a_site(spark):
+    urls = [f"http://{name}-{k}.{end}/" for k in range(40) for name, end in (("city-library", "org"), ("cheap-pills", "com"))]
+    urls += ["https://cheap-pills.net/", "https://city-library.net/"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), (("allow", "org/"), ("block", "com/")))
+    pills, library = found.where("rule is null").orderBy("page_id").collect()
+    assert pills.score < 0 < library.score
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     found = document_languages(spark, sf001).where("held_out").join(truth, "doc_id")
