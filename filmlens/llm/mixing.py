@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from filmlens.llm.shingles import text_chunks, word_hashes
 from filmlens.llm.storage import Scratch
-from filmlens.session import shared_dir
 from filmlens.sources.tables import read_table
 
 SIDES = ("source", "lang", "topic")
@@ -29,8 +28,8 @@ TOPIC_SAMPLE = 5_000  # documents that the topics are learned from, about
 WORD_BINS = 64
 TEMPERATURE = 0.5  # a target share is the natural share to this power, scaled to a sum of 1; 1 keeps the natural mix
 KEPT_TOKENS = 0.5  # the sample's share of all tokens
-TOLERANCE = 0.001
-GAIN = 0.95  # a round that leaves more than this share of the error isn't worth another
+TOLERANCE = 0.001  # distance of all sums to their targets, as a share of all weight
+PATIENCE = 5  # rounds that may pass without coming closer
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,69 +67,39 @@ def with_topics(documents: DataFrame, scratch: Scratch) -> DataFrame:
     return model.transform(profiles).select("doc_id", "source", "lang", "topic", "tokens")
 
 
-def tempered(tokens: np.ndarray, temperature: float) -> np.ndarray:
-    """Target shares that lie between the natural ones and equal ones."""
-    raised = tokens**temperature
-    return raised / raised.sum()
-
-
-def _fit_sides(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Factors that rake a language by topic table to both of its targets; empty rows and columns are left out."""
-    by_row, by_column = np.ones((len(rows), 1)), np.ones((1, len(columns)))
-    error = np.inf
-    while True:
-        before = by_row * by_column
-        sums = (table * by_column).sum(1, keepdims=True)
-        by_row = np.divide(rows[:, None], sums, out=np.zeros_like(sums), where=sums > 0)
-        sums = (table * by_row).sum(0, keepdims=True)
-        by_column = np.divide(columns[None], sums, out=np.zeros_like(sums), where=sums > 0)
-        last, error = error, np.abs((table * by_row * by_column).sum(1) - rows).sum()
-        if (table * np.abs(by_row * by_column - before)).sum() <= TOLERANCE / 10 or error > GAIN * last:
-            return by_row * by_column
-
-
 def rake(cells: DataFrame, temperature: float) -> DataFrame:
     """``cells`` (source, lang, topic, tokens) with the ``rate``, the fitted weight of a token.
 
-    Sources can be many and are fitted by Spark, each from its own cells; their sum over all sources is a table of
-    languages by topics, both of bounded number, whose factors are fitted between the rounds. Where empty cells make the
-    targets contradict each other, the weights settle on a compromise: raking stops once a round moves less than the
-    tolerance of all weight, or brings the sums no closer to the targets.
+    Each round scales the weights to the targets of one side after the other, and is stored. Raking ends once all sums are
+    within the tolerance of their targets. Where empty cells make the targets contradict each other, it ends with a
+    compromise, when several rounds have brought the sums no closer.
     """
-    shared_dir(cells.sparkSession)
-    natural = cells.where("tokens > 0").groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).toPandas()
-    if natural.empty:
+    scratch = Scratch(cells.sparkSession, "raking")
+    cells = cells.where("tokens > 0")
+    total = cells.agg(F.sum("tokens")).first()[0]
+    if not total:
         return cells.withColumn("rate", F.lit(0.0))
-    table = natural.pivot_table(index="lang", columns="topic", values="tokens", fill_value=0.0)
-    langs, topics = list(table.index), list(table.columns)
-    of_lang, of_topic = (tempered(table.to_numpy(float).sum(k), temperature) for k in (1, 0))
-    place = F.lit(0)
-    for k, lang in enumerate(langs):
-        place = F.when(F.col("lang") == lang, k * len(topics)).otherwise(place)
-    column = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")).cast("int")
-    sources = cells.where("tokens > 0").withColumn("place", place + column).groupBy("source") \
-                   .agg(F.sum("tokens").alias("all"), F.collect_list(F.struct("lang", "topic", "place", "tokens")).alias("cells"))
-    shares = sources.agg(F.sum(F.col("all") ** temperature)).first()[0]
-    sources = sources.withColumn("target", F.col("all") ** temperature / F.lit(shares)).drop("all").checkpoint()
-    factors = np.ones((len(langs), len(topics)))
-    error = np.inf
+    targets = {}
+    for side in SIDES:
+        raised = cells.groupBy(side).agg((F.sum("tokens") ** temperature).alias("raised"))
+        raised = scratch.keep(raised, f"raised-{side}")
+        targets[side] = raised.select(side, (F.col("raised") / raised.agg(F.sum("raised")).first()[0]).alias("target"))
+    fitted = scratch.keep(cells.select(*SIDES, "tokens", F.lit(1 / total).alias("rate"), F.lit(0.0).alias("off")), "start")
+    last, errors = "start", []
     while True:
-        fixed = F.array(*map(F.lit, factors.ravel().tolist()))
-        sums = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["tokens"] * F.element_at(fixed, c["place"]))
-        rated = sources.select("source", F.explode("cells").alias("c"), F.when(sums > 0, F.col("target") / sums).otherwise(0.0).alias("by"))
-        found = rated.groupBy("c.place").agg(F.sum(F.col("c.tokens") * F.col("by")).alias("tokens")).collect()
-        table = np.zeros(factors.size)
-        for row in found:
-            table[row.place - 1] = row.tokens
-        new = _fit_sides(table.reshape(factors.shape), of_lang, of_topic)
-        table = table.reshape(factors.shape)
-        moved = (table * np.abs(new - factors)).sum()
-        last, error = error, np.abs((table * factors).sum(1) - of_lang).sum() + np.abs((table * factors).sum(0) - of_topic).sum()
-        if moved <= TOLERANCE or error > GAIN * last:
-            # The sources' factors belong to the factors they were fitted with, so these are the ones to keep.
-            rate = F.col("by") * F.element_at(F.array(*map(F.lit, factors.ravel().tolist())), F.col("c.place"))
-            return rated.select("source", "c.lang", "c.topic", "c.tokens", rate.alias("rate"))
-        factors = new
+        fitted = fitted.withColumn("off", F.lit(0.0))
+        for side in SIDES:
+            weight = F.col("tokens") * F.col("rate")
+            scale = fitted.groupBy(side).agg(F.sum(weight).alias("sum")).join(targets[side], side).select(side, (F.col("target") / F.col("sum")).alias("by"))
+            fitted = fitted.join(scale, side).select(*SIDES, "tokens", (F.col("rate") * F.col("by")).alias("rate"),
+                                                     (F.col("off") + weight * F.abs(F.col("by") - 1)).alias("off"))
+            name = f"{side}-{len(errors)}"
+            fitted = scratch.keep(fitted, name)
+            scratch.drop(last)
+            last = name
+        errors.append(fitted.agg(F.sum("off")).first()[0])
+        if errors[-1] <= TOLERANCE or len(errors) > PATIENCE and errors[-1 - PATIENCE] - errors[-1] <= TOLERANCE / 10:
+            return fitted.drop("off")
 
 
 def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:
