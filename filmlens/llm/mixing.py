@@ -3,7 +3,7 @@
 Tokens are counted in cells of source, language and topic. The cell weights are raked: scaled to the target share of each
 source, then of each language, then of each topic, until all three hold at once. A document is then drawn with a
 probability in proportion to its cell's weight for a token, so that the sample has the wanted size and mix on average.
-Topics are clusters of word frequencies, learned from a bounded sample of the documents.
+Topics are clusters of the word frequencies of all documents.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from filmlens.sources.tables import read_table
 
 SIDES = ("source", "lang", "topic")
 TOPICS = 8
-LANGUAGES = 200  # with a weight of their own
-TOPIC_SAMPLE = 5_000  # documents that the topics are learned from, about
+TOPIC_ROWS = 50_000  # documents in one part of the table that topics are learned from, about
 WORD_BINS = 64
 TEMPERATURE = 0.5  # a target share is the natural share to this power, scaled to a sum of 1; 1 keeps the natural mix
 KEPT_TOKENS = 0.5  # the sample's share of all tokens
@@ -56,14 +55,13 @@ def with_topics(documents: DataFrame, scratch: Scratch) -> DataFrame:
     profiles = scratch.keep(rows.mapInArrow(_profiles, "doc_id long, source string, lang string, tokens long, words array<float>"), "profiles")
     profiles = profiles.withColumn("features", array_to_vector(F.col("words").cast("array<double>"))).drop("words")
     filled = profiles.where("tokens > 0")
-    share = TOPIC_SAMPLE / max(filled.count(), 1)
-    # The first cluster centres depend on where rows lie, so the sample has a fixed order.
-    sample = filled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000) \
-                   .repartition(16, "doc_id").sortWithinPartitions("doc_id", "tokens").select("features").persist()
-    if sample.count() < TOPICS:
+    count = filled.count()
+    if count < TOPICS:
         return profiles.select("doc_id", "source", "lang", F.lit(0).alias("topic"), "tokens")
-    model = KMeans(k=TOPICS, seed=7, maxIter=10, predictionCol="topic").fit(sample)
-    sample.unpersist()
+    # The first cluster centres depend on where rows lie, so these have a fixed order.
+    ordered = filled.repartition(max(16, count // TOPIC_ROWS), "doc_id").sortWithinPartitions("doc_id", "tokens").select("features").persist()
+    model = KMeans(k=TOPICS, seed=7, maxIter=10, predictionCol="topic").fit(ordered)
+    ordered.unpersist()
     return model.transform(profiles).select("doc_id", "source", "lang", "topic", "tokens")
 
 
@@ -126,14 +124,12 @@ def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:
 def mix_documents(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, probability, sampled) for every row of ``documents``.
 
-    Null sources and languages count as an empty name; languages beyond the LANGUAGES most frequent ones as ``other``.
+    Null sources and languages count as an empty name.
     Documents without words have no weight and aren't sampled. The draw depends on doc_id alone, so a repeated run takes
     the same documents.
     """
     scratch = Scratch(documents.sparkSession, "mixing")
     placed = scratch.keep(with_topics(documents, scratch), "placed")
-    named = [r.lang for r in placed.groupBy("lang").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
-    placed = placed.withColumn("lang", F.when(F.col("lang").isin(named), F.col("lang")).otherwise("other"))
     cells = placed.groupBy(*SIDES).agg(F.sum("tokens").alias("tokens"))
     rates = scratch.keep(rake(cells, temperature), "rates")
     drawn = calibrate(rates, kept_tokens).select(*SIDES, "probability")

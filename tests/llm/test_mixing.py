@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from filmlens.llm.mixing import rake
+from filmlens.llm.mixing import mix_documents, rake
 
 
 def test_raking_reaches_targets_of_sources_in_one_language(spark):
@@ -14,3 +14,9 @@ def test_raking_reaches_targets_of_sources_in_one_language(spark):
     cells = spark.createDataFrame(rows, "source string, lang string, topic int, tokens long")
     sums = rake(cells, 0.5).groupBy("lang").agg(F.sum(F.col("tokens") * F.col("rate")).alias("share")).collect()
     assert {r.lang: r.share for r in sums} == pytest.approx({"en": 0.5, "fr": 0.5}, abs=0.002)
+
+
+def test_every_language_has_its_own_weight(spark):
+    docs = spark.range(520).select(F.col("id").alias("doc_id"), F.lit("some words of text").alias("text"), F.lit("s").alias("source"),
+                                   F.concat(F.lit("l"), F.col("id") % 260).alias("lang"))
+    assert mix_documents(docs).select("lang").distinct().count() == 260
