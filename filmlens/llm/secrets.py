@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from filmlens.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-INFLATED_BYTES = 32_000_000  # one compressed layer is scanned up to this size, against decompression bombs
+INFLATED_BYTES = 8_000_000  # of compressed data that are scanned at once
+OVERLAP = 1_000_000  # characters that are scanned again with what follows them
 MASK = "[SECRET]"
 _WORDS = "".join(f"[{c}{c.upper()}]" for c in "password"), "".join(f"[{c}{c.upper()}]" for c in "passwd"), \
     "".join(f"[{c}{c.upper()}]" for c in "secret"), "".join(f"[{c}{c.upper()}]" for c in "token"), "[aA][pP][iI]_?[kK][eE][yY]"
@@ -34,6 +37,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")  # a run that is long enough is matched from
 _ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED_UNITS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9_-]{16,}={0,2}")
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _CONTROL = re.compile("[\x00-\x08\x0e-\x1f\x7f\ufffd]")
 Piece = tuple[int, int, str, np.ndarray, np.ndarray]  # span in the layer, its text, and each character's span in it
 
@@ -73,45 +77,107 @@ def _unicode(text: str) -> Iterator[Piece]:
         yield m.start(), m.end(), plain, np.concatenate([[m.start()], ends[:-1]]), ends
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """The content under all gzip and zlib layers of ``data``; None if it has none or one is broken or repeats."""
-    seen = set()
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-        if data in seen:
-            return None
-        seen.add(data)
-        try:
-            data = zlib.decompressobj(47).decompress(data, INFLATED_BYTES)
-        except zlib.error:
+def _inflate(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of a gzip or zlib stream, in parts of bounded size."""
+    machine = zlib.decompressobj(47)
+    for part in parts:
+        while part and not machine.eof:
+            yield machine.decompress(part, INFLATED_BYTES)
+            part = machine.unconsumed_tail
+    yield machine.flush()
+
+
+def _inflated(data: bytes) -> Iterator[bytes] | None:
+    """The content under all gzip and zlib layers of ``data``; None if it has none or repeats."""
+    seen: set[bytes] = set()
+    head, rest = data, iter(())
+    while head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and int.from_bytes(head[:2]) % 31 == 0:
+        if head in seen:
             return None
-    return data if seen else None
+        seen.add(head)
+        rest = _inflate(chain([head], rest))
+        head = b""
+        while len(head) < 2 and (part := next(rest, None)) is not None:
+            head += part
+    return chain([head], rest) if seen else None
+
+
+def _condensed(parts: Iterator[bytes]) -> str:
+    """The text that ``parts`` make up, or only the secrets in it if it is long."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    text, secrets, long = "", {}, False
+    for part in parts:
+        if len(text) >= INFLATED_BYTES // 2:
+            long = True
+            secrets |= _secrets_of(text)
+            text = text[-OVERLAP:]
+        text += decoder.decode(part)
+    text += decoder.decode(b"", True)
+    return "\n".join(secrets | _secrets_of(text)) if long else text
+
+
+def _secrets_of(text: str) -> dict[str, None]:
+    """The secrets of a text as they read without encodings; none if it isn't text."""
+    return {} if _CONTROL.search(text) else dict.fromkeys(plain for _, plain in _search(text).values())
+
+
+def _unpacked(text: str, spans: list[tuple[int, int]]) -> Piece | None:
+    """The text under the base64 run that the spans make up together, or under compressed data in it."""
+    run = "".join(text[a:b] for a, b in spans).rstrip("=")
+    if len(run) % 4 == 1:
+        return None
+    try:
+        data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
+        whole = _inflated(data)
+        plain = data.decode() if whole is None else _condensed(whole)
+    except (binascii.Error, UnicodeDecodeError, zlib.error):
+        return None
+    if not plain or _CONTROL.search(plain):
+        return None
+    start, end = spans[0][0], spans[-1][1]
+    if whole is not None:
+        return start, end, plain, np.full(len(plain), start), np.full(len(plain), end)
+    places = np.concatenate([np.arange(a, b) for a, b in spans])
+    ends = np.cumsum([len(c.encode()) for c in plain])
+    begins = np.concatenate([[0], ends[:-1]])
+    return start, end, plain, places[begins * 4 // 3], places[(ends * 4 + 2) // 3 - 1] + 1
+
+
+def _wrapped(text: str) -> Iterator[Piece]:
+    """Base64 that is wrapped: lines of one length, and perhaps a shorter last one."""
+    for m in _LINES.finditer(text):
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"[^\s]+", m[0])]
+        sizes = [b - a for a, b in lines]
+        k = 0
+        while k < len(lines):
+            full = k + 1
+            while full < len(lines) and sizes[full] == sizes[k]:
+                full += 1
+            # A shorter line is the last one, unless it begins a block of its own length.
+            short = full < len(lines) and sizes[full] < sizes[k] and sizes[full : full + 2] != [sizes[full]] * 2
+            for end in (full + 1, full) if short else (full,):
+                piece = _unpacked(text, lines[k:end]) if end > k + 1 else None
+                if piece:
+                    yield piece
+                    full = end
+                    break
+            k = full
 
 
 def _packed(text: str) -> Iterator[Piece]:
     """Base64 runs that hold text, or compressed data that does."""
-    for m in _BASE64.finditer(text):
-        spans = [m.span()]
-        if "/" in m[0]:  # a path may lead to the encoded part
-            spans += [(m.start() + p.start(), m.start() + p.end()) for p in re.finditer(r"[^/]{16,}", m[0])]
-        for start, end in spans:
-            run = text[start:end].rstrip("=")
-            if len(run) % 4 == 1:
-                continue
-            try:
-                data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
-                whole = _inflated(data)
-                plain = (data if whole is None else whole).decode()
-            except (binascii.Error, UnicodeDecodeError):
-                continue
-            if not plain or _CONTROL.search(plain):
-                continue
-            if whole is None:
-                ends = np.cumsum([len(c.encode()) for c in plain])
-                begins = np.concatenate([[0], ends[:-1]])
-                yield start, end, plain, start + begins * 4 // 3, start + (ends * 4 + 2) // 3
-            else:
-                yield start, end, plain, np.full(len(plain), start), np.full(len(plain), end)
-            break
+    at = 0
+    for wrapped in (*_wrapped(text), None):
+        for m in _BASE64.finditer(text, at, wrapped[0] if wrapped else len(text)):
+            spans = [m.span()]
+            if "/" in m[0]:  # a path may lead to the encoded part
+                spans += [(m.start() + p.start(), m.start() + p.end()) for p in re.finditer(r"[^/]{16,}", m[0])]
+            piece = next(filter(None, (_unpacked(text, [span]) for span in spans)), None)
+            if piece:
+                yield piece
+        if wrapped:
+            yield wrapped
+            at = wrapped[1]
 
 
 def _unwrapped(text: str, pieces: Iterator[Piece]) -> tuple[str, np.ndarray, np.ndarray] | None:
@@ -129,10 +195,9 @@ def _unwrapped(text: str, pieces: Iterator[Piece]) -> tuple[str, np.ndarray, np.
     return "".join([*parts, text[at:]]), np.concatenate([*begins, kept]), np.concatenate([*ends, kept + 1])
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, hidden) of all secrets by place, then kind; ``hidden`` ones show only under an encoding."""
-    text = text or ""
-    found = {m: False for m in matches(text)}
+def _search(text: str) -> dict[tuple[str, int, int], tuple[bool, str]]:
+    """(kind, start, end) of all secrets, each with whether it shows only under an encoding and how it reads."""
+    found = {m: (False, text[m[1] : m[2]]) for m in matches(text)}
     seen = {text}
     work: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while work:
@@ -147,8 +212,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
             seen.add(plain)
             work.append((plain, first, last))
             for kind, a, b in matches(plain):
-                found.setdefault((kind, int(first[a]), int(last[b - 1])), True)
-    return sorted(((*m, hidden) for m, hidden in found.items()), key=lambda m: (m[1], KINDS.index(m[0]), m[2]))
+                found.setdefault((kind, int(first[a]), int(last[b - 1])), (True, plain[a:b]))
+    return found
+
+
+def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
+    """(kind, start, end, hidden) of all secrets by place, then kind; ``hidden`` ones show only under an encoding."""
+    return sorted(((*m, hidden) for m, (hidden, _) in _search(text or "").items()), key=lambda m: (m[1], KINDS.index(m[0]), m[2]))
 
 
 def secret_spans(text: Column) -> Column:
