@@ -20,9 +20,9 @@ QUERY_BLOCK = 512
 ROW_BLOCK = 8192
 
 
-def finite_vectors(table: DataFrame) -> DataFrame:
-    """(vec_id, embedding as doubles) of the rows whose vectors hold only finite numbers and at least one."""
-    whole = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+def finite_vectors(table: DataFrame, *more: str) -> DataFrame:
+    """(vec_id, embedding as doubles) and the columns ``more`` of the rows whose vectors hold only finite numbers and at least one."""
+    whole = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), *more)
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return whole.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~bad)
 
