@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from filmlens.functions.genres import holds_genre, map_genre_labels
 from filmlens.functions.numbers import int_or_zero, plain_double
 from filmlens.functions.text import token_sorted
+from filmlens.operators.best_match import best_scores
 from filmlens.operators.conform import require_columns
 from filmlens.operators.dedupe import unmatched_keys, union_matches
-from filmlens.operators.similarity import best_scores
 from filmlens.session import shared_dir
 
 BASICS_REQUIRED = ("tconst", "primaryTitle", "startYear", "genres")
@@ -96,7 +96,7 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
         lt = left_over.where(F.col("title").isNotNull() & (F.col("title") != "")) \
                       .withColumn("s", token_sorted(F.col("title"))).withColumn("blk", F.lit(0))
         rt = right_over.withColumn("s", token_sorted(F.col("rating_title"))).withColumn("blk", F.lit(0))
-        best = best_scores(lt, rt, threshold, down_to_zero=with_review)
+        best = best_scores(lt, rt, 0 if with_review else threshold)
         # Among rating rows of the tied best strings, the lowest line_no wins.
         best_rows = best.join(rt.withColumnRenamed("s", "rs").drop("blk"), "rs") \
             .groupBy("ls").agg(F.max("score").alias("score"),

@@ -31,17 +31,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from filmlens.functions.text import token_sorted
-from filmlens.session import shared_dir
 
 
-def _masks(a: str) -> dict[str, int]:
+def letter_masks(a: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for i, ch in enumerate(a):
         masks[ch] = masks.get(ch, 0) | (1 << i)
     return masks
 
 
-def _lcs_with_masks(a: str, masks: dict[str, int], b: str) -> int:
+def lcs_with_masks(a: str, masks: dict[str, int], b: str) -> int:
     full = (1 << len(a)) - 1
     v = full
     for ch in b:
@@ -54,7 +53,7 @@ def lcs_length_py(a: str, b: str) -> int:
     """Length of the longest common subsequence of two strings (bit-parallel)."""
     if not a or not b:
         return 0
-    return _lcs_with_masks(a, _masks(a), b)
+    return lcs_with_masks(a, letter_masks(a), b)
 
 
 @F.pandas_udf(IntegerType())
@@ -67,8 +66,8 @@ def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
             continue
         m = cache.get(x)
         if m is None:
-            m = cache[x] = _masks(x)
-        out[k] = _lcs_with_masks(x, m, y)
+            m = cache[x] = letter_masks(x)
+        out[k] = lcs_with_masks(x, m, y)
     return pd.Series(out)
 
 
@@ -154,34 +153,3 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     scored = cand.withColumn("lcs", lcs_length(F.col("ls"), F.col("rs")))
     keep = (F.col("lcs") * 200 >= (F.col("la") + F.col("lb")) * threshold) if threshold > 0 else (F.col("lcs") > 0)
     return scored.where(keep).select("ls", "rs", "blk", "lcs", score_of(F.col("lcs"), F.col("la"), F.col("lb")).alias("score"))
-
-
-REVIEW_STAGES = (60, 40, 0)
-
-
-def best_scores(left: DataFrame, right: DataFrame, threshold: int, down_to_zero: bool = False) -> DataFrame:
-    """Best score of each left string against the right strings, and the right strings reaching it.
-
-    Output: ls, blk, rs, score for every right string tied at the best score.
-    With ``down_to_zero`` every left string gets its true best, however low:
-    strings without a pair at ``threshold`` are searched again at 60, 40
-    and finally 'above 0', each stage only for strings still unresolved (each
-    stage stays exact). Left strings whose every score is 0 are absent.
-    """
-    stages = (threshold,) + tuple(t for t in REVIEW_STAGES if t < threshold) if down_to_zero else (threshold,)
-    if len(stages) > 1:
-        shared_dir(left.sparkSession)
-    lstr = left.select("s", "blk").where(F.col("s") != "").distinct()
-    found = None
-    pending = lstr
-    for i, t in enumerate(stages):
-        pairs = similar_pairs(pending, right, t)
-        if len(stages) > 1:
-            # Cut the lineage so the next stage does not recompute this one.
-            pairs = pairs.checkpoint()
-        found = pairs if found is None else found.unionByName(pairs)
-        if i + 1 < len(stages):
-            hit = pairs.select(F.col("ls").alias("s"), "blk").distinct()
-            pending = pending.join(hit, ["s", "blk"], "left_anti")
-    top = found.groupBy("ls", "blk").agg(F.max("score").alias("best"))
-    return found.join(top, ["ls", "blk"]).where(F.col("score") == F.col("best")).select("ls", "blk", "rs", "score")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
 from filmlens.operators import finance as fa
-from filmlens.plans.common import run_home
-from filmlens.sources.sinks import replace_table
+from filmlens.plans.common import job_store
+from filmlens.sources.store import Change
 from filmlens.sources.tables import read_table
 
 
@@ -29,35 +29,30 @@ def catalog(spark: SparkSession, folder: str, min_votes: int = cat.MIN_VOTES) ->
     return CatalogTables(raw, films, cat.financial_subset(films), cat.film_genres(films))
 
 
-def write_catalog_tables(spark: SparkSession, folder: str) -> CatalogTables:
-    """Build and store films, financials, film_genres and the filter funnel.
-
-    Each table replaces any older copy; the returned frames read the stored tables.
-    """
-    home = run_home(spark, folder, "catalog")
-    t = catalog(spark, folder)
-    films = replace_table(t.films, f"{home}/films")
-    financials = replace_table(cat.financial_subset(films), f"{home}/financials")
-    genres = replace_table(cat.film_genres(films), f"{home}/film_genres")
-    replace_table(cat.filter_funnel(t.raw), f"{home}/filter_funnel")
-    return CatalogTables(t.raw, films, financials, genres)
+def write_catalog_tables(run: Change, raw: DataFrame) -> CatalogTables:
+    """Store films, financials and film_genres, built from a raw catalogue; the returned frames read the stored tables."""
+    films = run.replace("films", cat.clean_films(raw))
+    return CatalogTables(raw, films, run.replace("financials", cat.financial_subset(films)), run.replace("film_genres", cat.film_genres(films)))
 
 
 def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Financial subset with ROI, decade and tier (films and bridge stored beside it)."""
-    return write_catalog_tables(spark, folder).financials.select(*cat.FINANCE_COLUMNS)
+    """Financial subset with ROI, decade and tier; films, genre bridge and filter funnel are stored beside it."""
+    with job_store(spark, folder, "catalog").change() as run:
+        tables = write_catalog_tables(run, read_table(spark, folder, "catalog_raw"))
+        run.replace("filter_funnel", cat.filter_funnel(tables.raw))
+    return tables.financials.select(*cat.FINANCE_COLUMNS)
 
 
 def clean_films(spark: SparkSession, folder: str) -> DataFrame:
     """Clean film table: released, dated, titled, at least ten votes, one row per id."""
-    home = run_home(spark, folder, "clean_films")
-    return replace_table(catalog(spark, folder).films, f"{home}/films").select(*cat.FILM_COLUMNS)
+    with job_store(spark, folder, "clean_films").change() as run:
+        return run.replace("films", catalog(spark, folder).films).select(*cat.FILM_COLUMNS)
 
 
 def film_genre_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """One row per clean film and genre of its id list, TV Movie left out."""
-    home = run_home(spark, folder, "film_genre_bridge")
-    return replace_table(catalog(spark, folder).genres, f"{home}/film_genres")
+    with job_store(spark, folder, "film_genre_bridge").change() as run:
+        return run.replace("film_genres", catalog(spark, folder).genres)
 
 
 def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
 from filmlens.operators import crawl
-from filmlens.plans.common import run_home, table_home
+from filmlens.plans.catalog import write_catalog_tables
+from filmlens.plans.common import job_store, table_home
 from filmlens.sources.landing import DISCOVERY_PAGE, FILM_DETAIL
-from filmlens.sources.sinks import append_tables, appended_rows, replace_table
+from filmlens.sources.store import TableStore
 from filmlens.sources.tables import read_table, table_path
 
 
@@ -21,12 +22,16 @@ def resume_catalog_load(spark: SparkSession, pages: DataFrame, details: DataFram
     point, appends nothing twice and loses nothing. An appended film that
     ``raw`` has received since is taken from ``raw``.
     """
+    store = TableStore(spark, home)
+
     def loaded() -> DataFrame:
-        return raw.unionByName(appended_rows(spark, home, "catalog", raw.schema).join(raw.select("id"), "id", "left_anti"))
+        more = store.read("catalog")
+        return raw if more is None else raw.unionByName(more.join(raw.select("id"), "id", "left_anti"))
 
     new = crawl.new_catalog_rows(pages, details, loaded()).select(raw.columns)
     if not new.isEmpty():
-        append_tables(spark, home, {"catalog": new})
+        with store.change(keep=True) as run:
+            run.append("catalog", new)
     return loaded()
 
 
@@ -43,7 +48,8 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = resume_catalog_load(spark, *landed(spark, folder), read_table(spark, folder, "catalog_raw"),
                               table_home(spark, folder, "ingest_catalog"))
-    replace_table(cat.collection_summary(out), f"{run_home(spark, folder, 'ingest_catalog')}/collection_summary")
+    with job_store(spark, folder, "catalog_summary").change() as run:
+        run.replace("collection_summary", cat.collection_summary(out))
     return out.select("line_no", *cat.FILM_COLUMNS)
 
 
@@ -59,25 +65,30 @@ def pending_detail_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("id", "title", "release_date", n.alias("fetches"), (n > 0).alias("detail_landed"))
 
 
+def content_digest(table: DataFrame) -> str:
+    """A digest of all rows that doesn't depend on their order, from one scan."""
+    row = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def refresh_catalog_tables(spark: SparkSession, home: str, raw: DataFrame, appended: DataFrame) -> DataFrame:
     """Merge appended catalogue rows into stored films, financials and film_genres; returns the financials.
 
-    The stored tables are built from ``raw`` on first use. Appended films that
-    pass the cleaning filters and aren't stored yet go into all three tables in
-    one committed step, so a stop leaves them as they were and a rerun changes
-    nothing.
+    The stored tables are built from ``raw`` on first use, and again once its rows have changed. Appended films that
+    pass the cleaning filters and aren't stored yet go into all three tables in one step, so a stop leaves them as
+    they were and a rerun changes nothing.
     """
-    def tables(films: DataFrame) -> dict[str, DataFrame]:
-        return {"films": films, "financials": cat.financial_subset(films), "film_genres": cat.film_genres(films)}
-
-    base = tables(cat.clean_films(raw))
-    if appended_rows(spark, home, "films", base["films"].schema).isEmpty():
-        append_tables(spark, home, base)
-    stored = appended_rows(spark, home, "films", base["films"].schema).select("id")
-    fresh = cat.clean_films(appended).join(stored, "id", "left_anti").checkpoint()
+    store, source = TableStore(spark, home), content_digest(raw)
+    if store.record()["notes"].get("source") != source:
+        with store.change(notes={"source": source}) as run:
+            write_catalog_tables(run, raw)
+    fresh = cat.clean_films(appended).join(store.read("films").select("id"), "id", "left_anti").checkpoint()
     if not fresh.isEmpty():
-        append_tables(spark, home, tables(fresh))
-    return appended_rows(spark, home, "financials", base["financials"].schema)
+        with store.change(keep=True) as run:
+            run.append("films", fresh)
+            run.append("financials", cat.financial_subset(fresh))
+            run.append("film_genres", cat.film_genres(fresh))
+    return store.read("financials")
 
 
 def catalog_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

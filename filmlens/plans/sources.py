@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlens.operators import imdb, linking, quality, rt
 from filmlens.plans.catalog import catalog
-from filmlens.plans.common import run_home
+from filmlens.plans.common import job_store, run_home
 from filmlens.sources.sinks import replace_table
+from filmlens.sources.store import Change
 from filmlens.sources.tables import read_table
 
 
@@ -39,22 +40,27 @@ def imdb_rated(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(rated, f"{run_home(spark, folder, 'imdb_link')}/rated")
 
 
+def write_imdb_tables(run: Change, rated: DataFrame) -> DataFrame:
+    """Store the clean title and rating tables of rated titles; returns the ratings."""
+    rated = run.replace("rated", rated)
+    run.replace("imdb_titles", imdb.title_table(rated))
+    return run.replace("imdb_ratings", rated.select(*imdb.RATED_COLUMNS))
+
+
 def imdb_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the IMDb dumps; store titles, ratings and the three reports; return the ratings table."""
     t = imdb_tables(spark, folder, with_review=True)
-    home = run_home(spark, folder, "imdb")
-    rated = replace_table(t.merge.rated, f"{home}/rated")
-    replace_table(imdb.title_table(rated), f"{home}/imdb_titles")
-    replace_table(quality.genre_reject_report(t.dropped, "tconst", "primaryTitle"), f"{home}/genre_rejects")
-    replace_table(quality.unmatched_report(t.merge.unmatched), f"{home}/unmatched")
-    replace_table(t.merge.review, f"{home}/fuzzy_review")
-    return replace_table(rated.select(*imdb.RATED_COLUMNS), f"{home}/imdb_ratings")
+    with job_store(spark, folder, "imdb").change() as run:
+        run.replace("genre_rejects", quality.genre_reject_report(t.dropped, "tconst", "primaryTitle"))
+        run.replace("unmatched", quality.unmatched_report(t.merge.unmatched))
+        run.replace("fuzzy_review", t.merge.review)
+        return write_imdb_tables(run, t.merge.rated)
 
 
 def imdb_titles_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean IMDb title table: rated horror titles with genre list and runtime."""
-    home = run_home(spark, folder, "imdb_titles")
-    return replace_table(imdb.title_table(imdb_tables(spark, folder).merge.rated), f"{home}/imdb_titles")
+    with job_store(spark, folder, "imdb_titles").change() as run:
+        return run.replace("imdb_titles", imdb.title_table(imdb_tables(spark, folder).merge.rated))
 
 
 @dataclass
@@ -83,18 +89,18 @@ def rt_reviews_clean(spark: SparkSession, folder: str) -> DataFrame:
 def rt_movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean RT movies; store the table, the allowlist and the genre-reject and missing-year reports."""
     t = rt_tables(spark, folder)
-    home = run_home(spark, folder, "rt_movies")
-    movies = replace_table(t.movies.select(*rt.MOVIE_COLUMNS), f"{home}/rt_movies")
-    replace_table(t.allowlist, f"{home}/allowlist")
-    replace_table(quality.genre_reject_report(t.dropped, "id", "title"), f"{home}/genre_rejects")
-    replace_table(quality.missing_year_report(movies), f"{home}/missing_year")
+    with job_store(spark, folder, "rt_movies").change() as run:
+        movies = run.replace("rt_movies", t.movies.select(*rt.MOVIE_COLUMNS))
+        run.replace("allowlist", t.allowlist)
+        run.replace("genre_rejects", quality.genre_reject_report(t.dropped, "id", "title"))
+        run.replace("missing_year", quality.missing_year_report(movies))
     return movies
 
 
 def rt_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the reviews of allowlisted horror movies and store them."""
-    home = run_home(spark, folder, "rt_reviews")
-    return replace_table(rt_reviews_clean(spark, folder), f"{home}/rt_reviews")
+    with job_store(spark, folder, "rt_reviews").change() as run:
+        return run.replace("rt_reviews", rt_reviews_clean(spark, folder))
 
 
 def combined(spark: SparkSession, folder: str) -> DataFrame:

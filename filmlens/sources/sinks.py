@@ -1,43 +1,14 @@
-"""Table sinks: store a new copy of a table, append to several tables in one step."""
+"""Results of a job's steps, stored so that later steps don't compute them again."""
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Mapping, Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new ``path`` and read it back (an existing path is an error).
 
-def replace_table(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Store ``df`` as the current copy of a table at a new ``path`` and read it back.
-
-    Jobs give each run a fresh folder, so a new copy supersedes older runs'
-    copies without deleting anything (the write fails rather than overwrite).
-    Reading back cuts the lineage, so later jobs start from the stored table.
+    Reading back cuts the lineage, so later steps start from the stored rows.
     """
     df.write.parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.select(*columns) if columns else out
-
-
-def append_tables(spark: SparkSession, home: str, tables: Mapping[str, DataFrame]) -> None:
-    """Append rows to several tables under ``home`` as one step.
-
-    The rows go to a new batch folder that counts only once its last file, the
-    commit mark, is written; after a stop before that, readers see none of it.
-    """
-    batch = f"{home}/batch={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    for name, rows in tables.items():
-        rows.write.parquet(f"{batch}/{name}")
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{batch}/_COMMITTED")
-    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(mark)
-
-
-def appended_rows(spark: SparkSession, home: str, name: str, schema: StructType) -> DataFrame:
-    """All rows of a table that committed steps have appended; empty if there are none."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{home}/batch=*/_COMMITTED")
-    marks = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    paths = [f"{m.getPath().getParent().toString()}/{name}" for m in marks]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlens.functions.finance import roi
-from filmlens.operators import imdb, linking
+from filmlens.operators import catalog, imdb, linking
 from filmlens.operators.entity import connected_components
 from filmlens.operators.models import ols
 from filmlens.plans import crawl
 from filmlens.sources.delimited import read_delimited
+from filmlens.sources.store import TableStore
 from filmlens.sources.tables import read_table
 
 
@@ -24,20 +25,18 @@ def test_loads_survive_a_stop_after_any_write(spark, sf0001, tmp_path, monkeypat
     assert whole.count() > raw.count()
     appended = whole.join(raw.select("id"), "id", "left_anti")
     want = crawl.refresh_catalog_tables(spark, f"{tmp_path}/tables", raw, appended).count()
-    store = crawl.append_tables
+    publish = TableStore._publish
 
-    def stopping(spark, home, tables):  # writes all tables but never the commit mark
-        for name, rows in tables.items():
-            rows.write.parquet(f"{home}/batch=0/{name}")
+    def stopping(store, record):  # all tables are written, but no record names them
         raise Stopped
 
     homes = f"{tmp_path}/stopped", f"{tmp_path}/stopped-tables"
-    monkeypatch.setattr(crawl, "append_tables", stopping)
+    monkeypatch.setattr(TableStore, "_publish", stopping)
     with pytest.raises(Stopped):
         crawl.resume_catalog_load(spark, pages, details, raw, homes[0])
     with pytest.raises(Stopped):
         crawl.refresh_catalog_tables(spark, homes[1], raw, appended)
-    monkeypatch.setattr(crawl, "append_tables", store)
+    monkeypatch.setattr(TableStore, "_publish", publish)
     for _ in range(2):
         assert crawl.resume_catalog_load(spark, pages, details, raw, homes[0]).count() == whole.count()
         assert crawl.refresh_catalog_tables(spark, homes[1], raw, appended).count() == want
@@ -45,6 +44,15 @@ def test_loads_survive_a_stop_after_any_write(spark, sf0001, tmp_path, monkeypat
     assert crawl.resume_catalog_load(spark, pages, details, changed, homes[0]).where("title = 'new'").count() == raw.count()
 
 
+def test_refresh_follows_a_changed_catalogue(spark, sf0001, tmp_path):
+    raw, columns = read_table(spark, sf0001, "catalog_raw"), ["id", "budget", "roi", "budget_tier"]
+    appended = raw.where("id % 3 = 0")
+    for base in (raw.where("id % 3 = 1"), raw.where("id % 3 > 0"), raw.where("id % 3 > 0").withColumn("budget", F.col("budget") * 3)):
+        found = crawl.refresh_catalog_tables(spark, str(tmp_path), base, appended).select(columns)
+        wanted = catalog.financial_subset(catalog.clean_films(base.union(appended))).select(columns)
+        assert found.count() > 0 and found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
 def test_roi_just_below_a_tie(spark):
     rows = spark.createDataFrame([(10_000_001, 10_000_501), (2_000_003, 2_666_704), (200, 201), (200, 199), (0, 5)], "b long, r long")
     assert [r[0] for r in rows.select(roi(F.col("b"), F.col("r"))).collect()] == [0.0, 33.33, 0.5, -0.5, None]

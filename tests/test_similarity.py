@@ -7,7 +7,9 @@ import random
 
 import pytest
 
-from filmlens.operators.similarity import best_scores, lcs_length_py, similar_pairs
+from filmlens.operators import best_match
+from filmlens.operators.best_match import TitleIndex, best_scores, letter_counts
+from filmlens.operators.similarity import lcs_length_py, similar_pairs
 
 
 def brute_lcs(a: str, b: str) -> int:
@@ -71,18 +73,31 @@ def test_similar_pairs_equals_brute_force(spark, threshold):
         assert abs(got[k] - v) < 1e-9
 
 
-def test_best_scores_down_to_zero(spark):
+@pytest.mark.parametrize("least", [0, 80])
+def test_best_scores_equal_brute_force(spark, monkeypatch, least):
+    monkeypatch.setattr(best_match, "LEFT_BLOCK", 30)
+    monkeypatch.setattr(best_match, "RIGHT_BLOCK", 40)
     rng = random.Random(3)
-    left = list(set(" ".join(sorted(t.split())) for t in random_titles(rng, 40)) - {""}) + ["zzzz"]
-    right = list(set(" ".join(sorted(t.split())) for t in random_titles(rng, 40)) - {""})
-    ldf = spark.createDataFrame([(s, 0) for s in left], "s string, blk int")
-    rdf = spark.createDataFrame([(s, 0) for s in right], "s string, blk int")
-    got = {}
-    for r in best_scores(ldf, rdf, 80, down_to_zero=True).collect():
-        got.setdefault(r["ls"], r["score"])
-    for a in left:
-        best = max(200.0 * brute_lcs(a, b) / (len(a) + len(b)) for b in right)
-        if best == 0:
-            assert a not in got
-        else:
-            assert abs(got[a] - best) < 1e-9, a
+    left, right = ([(" ".join(sorted(t.split())), k % 3) for k, t in enumerate(random_titles(rng, n))] for n in (200, 300))
+    left += [("zzzz", 0), ("night", 7), ("", 1), (None, 1)]
+    frames = [spark.createDataFrame(side, "s string, blk int") for side in (left, right)]
+    found = {}
+    for r in best_scores(*frames, least).collect():
+        found.setdefault((r.ls, r.blk, r.score), set()).add(r.rs)
+    wanted = {}
+    for a, blk in left:
+        scores = {b: 200.0 * brute_lcs(a, b) / (len(a) + len(b)) for b, other in right if a and b and other == blk}
+        best = max(scores.values(), default=0)
+        if best > 0 and best >= least:
+            wanted[a, blk, best] = {b for b, s in scores.items() if s == best}
+    assert found == wanted
+
+
+def test_few_pairs_are_scored():
+    rng = random.Random(9)
+    words = ["".join(rng.choices("etaoinshrdlucmfwyp", k=rng.randrange(3, 9))) for _ in range(300)]
+    titles = [" ".join(sorted(rng.choices(words, k=3))) for _ in range(3000)]
+    index, asked = TitleIndex(titles[200:]), titles[:200]
+    for title, counts in zip(asked, letter_counts(asked)):
+        index.best(title, counts, 80)
+    assert index.scored < 0.01 * 200 * 2800
