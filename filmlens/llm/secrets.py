@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import binascii
-import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 from filmlens.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-INFLATED_BYTES = 8_000_000  # of compressed data that are scanned at once
-OVERLAP = 1_000_000  # characters that are scanned again with what follows them
+PART_BYTES = 4_000_000  # of the content of compressed data that are scanned at once
+OVERLAP = 1_000_000  # bytes that are scanned again with what follows them
 MASK = "[SECRET]"
 _WORDS = "".join(f"[{c}{c.upper()}]" for c in "password"), "".join(f"[{c}{c.upper()}]" for c in "passwd"), \
     "".join(f"[{c}{c.upper()}]" for c in "secret"), "".join(f"[{c}{c.upper()}]" for c in "token"), "[aA][pP][iI]_?[kK][eE][yY]"
@@ -38,7 +37,7 @@ _ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED_UNITS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9_-]{16,}={0,2}")
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
-_CONTROL = re.compile("[\x00-\x08\x0e-\x1f\x7f\ufffd]")
+_LAYER = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|[A-Za-z0-9+/_-]{16}")  # may be encoded
 Piece = tuple[int, int, str, np.ndarray, np.ndarray]  # span in the layer, its text, and each character's span in it
 
 
@@ -56,7 +55,7 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _url(text: str) -> Iterator[Piece]:
+def _url(text: str, seen: set[str]) -> Iterator[Piece]:
     for m in _ESCAPED_BYTES.finditer(text) if "%" in text else ():
         data = bytes.fromhex(m[0].replace("%", ""))
         try:
@@ -70,7 +69,7 @@ def _url(text: str) -> Iterator[Piece]:
         yield m.start(), m.end(), plain, ends - 3 * sizes, ends
 
 
-def _unicode(text: str) -> Iterator[Piece]:
+def _unicode(text: str, seen: set[str]) -> Iterator[Piece]:
     for m in _ESCAPED_UNITS.finditer(text) if "\\u" in text else ():
         plain = bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", "replace")
         ends = m.start() + 6 * np.cumsum([1 + (c > "\uffff") for c in plain])
@@ -78,13 +77,17 @@ def _unicode(text: str) -> Iterator[Piece]:
 
 
 def _inflate(parts: Iterator[bytes]) -> Iterator[bytes]:
-    """The content of a gzip or zlib stream, in parts of bounded size."""
+    """The content of a gzip or zlib stream with all its members, in parts of bounded size, as far as it is intact."""
     machine = zlib.decompressobj(47)
     for part in parts:
-        while part and not machine.eof:
-            yield machine.decompress(part, INFLATED_BYTES)
+        while part:
+            try:
+                yield machine.decompress(part, PART_BYTES)
+            except zlib.error:
+                return
             part = machine.unconsumed_tail
-    yield machine.flush()
+            if machine.eof:
+                part, machine = machine.unused_data, zlib.decompressobj(47)
 
 
 def _inflated(data: bytes) -> Iterator[bytes] | None:
@@ -102,48 +105,54 @@ def _inflated(data: bytes) -> Iterator[bytes] | None:
     return chain([head], rest) if seen else None
 
 
-def _condensed(parts: Iterator[bytes]) -> str:
-    """The text that ``parts`` make up, or only the secrets in it if it is long."""
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    text, secrets, long = "", {}, False
-    for part in parts:
-        if len(text) >= INFLATED_BYTES // 2:
-            long = True
-            secrets |= _secrets_of(text)
-            text = text[-OVERLAP:]
-        text += decoder.decode(part)
-    text += decoder.decode(b"", True)
-    return "\n".join(secrets | _secrets_of(text)) if long else text
+def _decoded(data: bytes) -> tuple[str, int, int]:
+    """``data`` as text, a byte or two for each character, and where it begins.
+
+    All secrets are ASCII, which reads the same in UTF-8 and any 8-bit encoding. Data with a zero in half of all even or
+    of all odd places are UTF-16.
+    """
+    for first in (0, 1):
+        if len(data) > 1 and 2 * data[1 - first :: 2].count(0) >= len(data) // 2:
+            return data[first::2].decode("latin-1"), 2, first
+    return data.decode("latin-1"), 1, 0
 
 
-def _secrets_of(text: str) -> dict[str, None]:
-    """The secrets of a text as they read without encodings; none if it isn't text."""
-    return {} if _CONTROL.search(text) else dict.fromkeys(plain for _, plain in _search(text).values())
+def _condensed(parts: Iterator[bytes], seen: set[str]) -> str:
+    """The secrets in the data that ``parts`` make up, at any depth, as they read without encodings."""
+    secrets: dict[str, None] = {}
+    data = b""
+    for part in chain(parts, (None,)):
+        if part is None or len(data) >= PART_BYTES:
+            secrets |= dict.fromkeys(plain for _, plain in _search(_decoded(data)[0], seen).values())
+            data = data[-OVERLAP:]
+        data += part or b""
+    return "\n".join(secrets)
 
 
-def _unpacked(text: str, spans: list[tuple[int, int]]) -> Piece | None:
-    """The text under the base64 run that the spans make up together, or under compressed data in it."""
+def _unpacked(text: str, spans: list[tuple[int, int]], seen: set[str]) -> Piece | None:
+    """What may hold secrets under the base64 run that the spans make up together, or under compressed data in it."""
     run = "".join(text[a:b] for a, b in spans).rstrip("=")
     if len(run) % 4 == 1:
         return None
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
-        whole = _inflated(data)
-        plain = data.decode() if whole is None else _condensed(whole)
-    except (binascii.Error, UnicodeDecodeError, zlib.error):
-        return None
-    if not plain or _CONTROL.search(plain):
+    except binascii.Error:
         return None
     start, end = spans[0][0], spans[-1][1]
+    whole = _inflated(data)
     if whole is not None:
-        return start, end, plain, np.full(len(plain), start), np.full(len(plain), end)
+        plain = _condensed(whole, seen)
+        return (start, end, plain, np.full(len(plain), start), np.full(len(plain), end)) if plain else None
+    plain, width, first = _decoded(data)
+    if not _LAYER.search(plain) and next(matches(plain), None) is None:
+        return None  # neither a secret nor another layer
     places = np.concatenate([np.arange(a, b) for a, b in spans])
-    ends = np.cumsum([len(c.encode()) for c in plain])
-    begins = np.concatenate([[0], ends[:-1]])
+    begins = first + width * np.arange(len(plain))
+    ends = np.minimum(begins + width, len(data))
     return start, end, plain, places[begins * 4 // 3], places[(ends * 4 + 2) // 3 - 1] + 1
 
 
-def _wrapped(text: str) -> Iterator[Piece]:
+def _wrapped(text: str, seen: set[str]) -> Iterator[Piece]:
     """Base64 that is wrapped: lines of one length, and perhaps a shorter last one."""
     for m in _LINES.finditer(text):
         lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"[^\s]+", m[0])]
@@ -156,7 +165,7 @@ def _wrapped(text: str) -> Iterator[Piece]:
             # A shorter line is the last one, unless it begins a block of its own length.
             short = full < len(lines) and sizes[full] < sizes[k] and sizes[full : full + 2] != [sizes[full]] * 2
             for end in (full + 1, full) if short else (full,):
-                piece = _unpacked(text, lines[k:end]) if end > k + 1 else None
+                piece = _unpacked(text, lines[k:end], seen) if end > k + 1 else None
                 if piece:
                     yield piece
                     full = end
@@ -164,15 +173,15 @@ def _wrapped(text: str) -> Iterator[Piece]:
             k = full
 
 
-def _packed(text: str) -> Iterator[Piece]:
-    """Base64 runs that hold text, or compressed data that does."""
+def _packed(text: str, seen: set[str]) -> Iterator[Piece]:
+    """Base64 runs that hold secrets or another layer, also in compressed data."""
     at = 0
-    for wrapped in (*_wrapped(text), None):
+    for wrapped in (*_wrapped(text, seen), None):
         for m in _BASE64.finditer(text, at, wrapped[0] if wrapped else len(text)):
             spans = [m.span()]
             if "/" in m[0]:  # a path may lead to the encoded part
                 spans += [(m.start() + p.start(), m.start() + p.end()) for p in re.finditer(r"[^/]{16,}", m[0])]
-            piece = next(filter(None, (_unpacked(text, [span]) for span in spans)), None)
+            piece = next(filter(None, (_unpacked(text, [span], seen) for span in spans)), None)
             if piece:
                 yield piece
         if wrapped:
@@ -195,15 +204,20 @@ def _unwrapped(text: str, pieces: Iterator[Piece]) -> tuple[str, np.ndarray, np.
     return "".join([*parts, text[at:]]), np.concatenate([*begins, kept]), np.concatenate([*ends, kept + 1])
 
 
-def _search(text: str) -> dict[tuple[str, int, int], tuple[bool, str]]:
-    """(kind, start, end) of all secrets, each with whether it shows only under an encoding and how it reads."""
+def _search(text: str, seen: set[str]) -> dict[tuple[str, int, int], tuple[bool, str]]:
+    """(kind, start, end) of all secrets, each with whether it shows only under an encoding and how it reads.
+
+    Layers that were ``seen`` are not unwrapped again.
+    """
     found = {m: (False, text[m[1] : m[2]]) for m in matches(text)}
-    seen = {text}
+    if text in seen:
+        return found
+    seen.add(text)
     work: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while work:
         layer, begins, ends = work.pop()
         for unwrap in (_url, _unicode, _packed):
-            inner = _unwrapped(layer, unwrap(layer))
+            inner = _unwrapped(layer, unwrap(layer, seen))
             if inner is None or inner[0] in seen:
                 continue
             plain, first, last = inner
@@ -218,7 +232,7 @@ def _search(text: str) -> dict[tuple[str, int, int], tuple[bool, str]]:
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, hidden) of all secrets by place, then kind; ``hidden`` ones show only under an encoding."""
-    return sorted(((*m, hidden) for m, (hidden, _) in _search(text or "").items()), key=lambda m: (m[1], KINDS.index(m[0]), m[2]))
+    return sorted(((*m, hidden) for m, (hidden, _) in _search(text or "", set()).items()), key=lambda m: (m[1], KINDS.index(m[0]), m[2]))
 
 
 def secret_spans(text: Column) -> Column:
