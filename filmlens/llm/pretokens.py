@@ -60,8 +60,8 @@ class PieceTable(dict):
         self[piece] = number = len(self)
         return number
 
-    def encode_texts(self, texts: list[str], split: Callable[[str], list[str]]) -> list[np.ndarray]:
-        """The token ids of each text."""
+    def _numbers(self, texts: list[str], split: Callable[[str], list[str]]) -> list[np.ndarray]:
+        """The numbers of each text's pieces, after all new ones have been encoded."""
         if len(self) > self.most:
             self._reset()
         known = len(self)
@@ -71,10 +71,20 @@ class PieceTable(dict):
             ids, sizes = self.encode(fresh)
             self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
-        out = []
-        for pieces in numbers:
-            sizes = self.sizes[pieces]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.repeat(self.begins[pieces] - ends + sizes, sizes) + np.arange(total)])
-        return out
+        return numbers
+
+    def _joined(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of pieces in a row, and where each piece ends in it, after a 0."""
+        sizes = self.sizes[pieces]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.begins[pieces] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def encode_texts(self, texts: list[str], split: Callable[[str], list[str]]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        return [self._joined(pieces)[0] for pieces in self._numbers(texts, split)]
+
+    def encode_together(self, texts: list[str], split: Callable[[str], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and their number for each text."""
+        numbers = self._numbers(texts, split)
+        ids, ends = self._joined(np.concatenate([np.empty(0, np.int64), *numbers]))
+        return ids, np.diff(ends[np.cumsum([0, *map(len, numbers)])])

@@ -30,6 +30,12 @@ class Scratch:
             self.spark.conf.set(tidy, before)
         return self.spark.read.schema(frame.schema).parquet(f"{self.home}/{name}")
 
+    def uri(self) -> str:
+        """The folder as scheme://authority/path; one without a scheme lies in Spark's default file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.home)
+        whole = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+        return f"{whole.getScheme()}://{whole.getAuthority() or ''}{whole.getPath()}"
+
     def drop(self, name: str) -> None:
         """Delete a table that this object has written."""
         jvm = self.spark.sparkContext._jvm
