@@ -111,7 +111,7 @@ def _fit(sample: DataFrame, label: Callable[[Column], Column], classes: list[str
 
 def train(labelled: DataFrame) -> tuple[dict[str, list[str]], Machines]:
     """The languages of each family and the machines for all pairs, from ``labelled`` (text, lang)."""
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     # Counting texts without their copies leaves some of every language in the sample, however often it repeats itself.
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()
     families: dict[str, list[str]] = {}
