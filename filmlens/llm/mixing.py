@@ -3,18 +3,19 @@
 Tokens are counted in cells of source, language and topic. The cell weights are raked: scaled to the target share of each
 source, then of each language, then of each topic, until all three hold at once. A document is then drawn with a
 probability in proportion to its cell's weight for a token, so that the sample has the wanted size and mix on average.
-Topics are clusters of the word frequencies of all documents.
+Topics are clusters of the word frequencies of all documents, as far as these differ from the mean of their language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.llm.shingles import text_chunks, word_hashes
@@ -53,51 +54,68 @@ def with_topics(documents: DataFrame, scratch: Scratch) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in SIDES[:2]],
                             F.col("text").cast("string").alias("text"))
     profiles = scratch.keep(rows.mapInArrow(_profiles, "doc_id long, source string, lang string, tokens long, words array<float>"), "profiles")
-    profiles = profiles.withColumn("features", array_to_vector(F.col("words").cast("array<double>"))).drop("words")
     filled = profiles.where("tokens > 0")
     count = filled.count()
-    if count < TOPICS:
+    if not count:
         return profiles.select("doc_id", "source", "lang", F.lit(0).alias("topic"), "tokens")
+    # Words tell the language first of all. What a document has more or less than the mean of its language tells the topic.
+    usual = filled.groupBy("lang").agg(Summarizer.mean(array_to_vector(F.col("words").cast("array<double>"))).alias("mean"))
+    usual = scratch.keep(usual.select("lang", vector_to_array("mean").alias("mean")), "usual")
+    own = F.when(F.col("tokens") > 0, F.zip_with("words", "mean", lambda x, m: x - m)).otherwise(F.array_repeat(F.lit(0.0), WORD_BINS))
+    profiles = profiles.join(usual, "lang", "left").withColumn("features", array_to_vector(own)).drop("words", "mean")
     # The first cluster centres depend on where rows lie, so these have a fixed order.
-    ordered = filled.repartition(max(16, count // TOPIC_ROWS), "doc_id").sortWithinPartitions("doc_id", "tokens").select("features").persist()
+    ordered = profiles.where("tokens > 0").repartition(max(16, count // TOPIC_ROWS), "doc_id").sortWithinPartitions("doc_id", "tokens").select("features").persist()
     model = KMeans(k=TOPICS, seed=7, maxIter=10, predictionCol="topic").fit(ordered)
     ordered.unpersist()
     return model.transform(profiles).select("doc_id", "source", "lang", "topic", "tokens")
 
 
-def rake(cells: DataFrame, temperature: float) -> DataFrame:
+def target_shares(cells: DataFrame, side: str, temperature: float, given: Mapping[str | int, float] | None) -> DataFrame:
+    """(side, target) for each value of one side: its share of all weight.
+
+    Without ``given`` shares, they are the natural ones to the power of ``temperature``. Else values that are not given
+    have what the given ones leave of 1, in natural proportion. All are scaled to a sum of 1.
+    """
+    natural = cells.groupBy(side).agg(F.sum("tokens").cast("double").alias("n"))
+    if given is None:
+        raised = natural.select(side, (F.col("n") ** temperature).alias("share"))
+    else:
+        listed = cells.sparkSession.createDataFrame([(v, float(share)) for v, share in given.items()], f"{side} {dict(cells.dtypes)[side]}, given double")
+        natural = natural.join(listed, side, "left")
+        others = natural.where("given is null").agg(F.sum("n")).first()[0] or 1.0
+        raised = natural.select(side, F.coalesce("given", F.col("n") * max(0.0, 1 - sum(given.values())) / others).alias("share"))
+    return raised.select(side, (F.col("share") / (raised.agg(F.sum("share")).first()[0] or 1.0)).alias("target"))
+
+
+def rake(cells: DataFrame, temperature: float, shares: Mapping[str, Mapping[str | int, float]] | None = None) -> DataFrame:
     """``cells`` (source, lang, topic, tokens) with the ``rate``, the fitted weight of a token.
 
-    Each round scales the weights to the targets of one side after the other, and is stored. Raking ends once all sums are
-    within the tolerance of their targets. Where empty cells make the targets contradict each other, it ends with a
-    compromise, when several rounds have brought the sums no closer.
+    ``shares`` may give target shares for any of the three sides; see :func:`target_shares`. Each round scales the weights
+    to the targets of one side after the other, and is stored. Raking ends once all sums are within the tolerance of their
+    targets. Where empty cells make the targets contradict each other, it ends with a compromise, when several rounds have
+    brought the sums no closer.
     """
     scratch = Scratch(cells.sparkSession, "raking")
     cells = cells.where("tokens > 0")
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return cells.withColumn("rate", F.lit(0.0))
-    targets = {}
-    for side in SIDES:
-        raised = cells.groupBy(side).agg((F.sum("tokens") ** temperature).alias("raised"))
-        raised = scratch.keep(raised, f"raised-{side}")
-        targets[side] = raised.select(side, (F.col("raised") / raised.agg(F.sum("raised")).first()[0]).alias("target"))
-    fitted = scratch.keep(cells.select(*SIDES, "tokens", F.lit(1 / total).alias("rate"), F.lit(0.0).alias("off")), "start")
-    last, errors = "start", []
+    targets = {side: scratch.keep(target_shares(cells, side, temperature, (shares or {}).get(side)), f"target-{side}") for side in SIDES}
+    fitted = scratch.keep(cells.select(*SIDES, "tokens", F.lit(1 / total).alias("rate")), "round-0")
+    errors: list[float] = []
     while True:
-        fitted = fitted.withColumn("off", F.lit(0.0))
+        fitted, seen = fitted.withColumn("off", F.lit(0.0)), Observation()
         for side in SIDES:
             weight = F.col("tokens") * F.col("rate")
-            scale = fitted.groupBy(side).agg(F.sum(weight).alias("sum")).join(targets[side], side).select(side, (F.col("target") / F.col("sum")).alias("by"))
+            scale = fitted.groupBy(side).agg(F.sum(weight).alias("sum")).join(targets[side], side) \
+                          .select(side, F.coalesce(F.try_divide("target", "sum"), F.lit(0.0)).alias("by"))
             fitted = fitted.join(scale, side).select(*SIDES, "tokens", (F.col("rate") * F.col("by")).alias("rate"),
                                                      (F.col("off") + weight * F.abs(F.col("by") - 1)).alias("off"))
-            name = f"{side}-{len(errors)}"
-            fitted = scratch.keep(fitted, name)
-            scratch.drop(last)
-            last = name
-        errors.append(fitted.agg(F.sum("off")).first()[0])
+        fitted = scratch.keep(fitted.observe(seen, F.sum("off").alias("off")), f"round-{len(errors) + 1}").drop("off")
+        scratch.drop(f"round-{len(errors)}")
+        errors.append(seen.get["off"])
         if errors[-1] <= TOLERANCE or len(errors) > PATIENCE and errors[-1 - PATIENCE] - errors[-1] <= TOLERANCE / 10:
-            return fitted.drop("off")
+            return fitted
 
 
 def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:
@@ -121,9 +139,12 @@ def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:
     return rates.withColumn("probability", chance)
 
 
-def mix_documents(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS) -> DataFrame:
+def mix_documents(documents: DataFrame, temperature: float = TEMPERATURE, kept_tokens: float = KEPT_TOKENS,
+                  shares: Mapping[str, Mapping[str | int, float]] | None = None) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, probability, sampled) for every row of ``documents``.
 
+    The mix has the target ``shares`` where these are given, such as ``{"lang": {"en": 0.5, "de": 0.3}}``, and else the natural
+    shares to the power of ``temperature``. ``kept_tokens`` is the sample's share of all tokens.
     Null sources and languages count as an empty name.
     Documents without words have no weight and aren't sampled. The draw depends on doc_id alone, so a repeated run takes
     the same documents.
@@ -131,7 +152,7 @@ def mix_documents(documents: DataFrame, temperature: float = TEMPERATURE, kept_t
     scratch = Scratch(documents.sparkSession, "mixing")
     placed = scratch.keep(with_topics(documents, scratch), "placed")
     cells = placed.groupBy(*SIDES).agg(F.sum("tokens").alias("tokens"))
-    rates = scratch.keep(rake(cells, temperature), "rates")
+    rates = scratch.keep(rake(cells, temperature, shares), "rates")
     drawn = calibrate(rates, kept_tokens).select(*SIDES, "probability")
     probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)

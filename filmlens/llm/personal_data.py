@@ -97,7 +97,7 @@ def _found(documents: DataFrame) -> DataFrame:
 
 
 def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(context, words): how many different ordinary words follow each pattern in all texts."""
+    """(context, words): how many different ordinary words follow each pattern in the texts of ``documents``."""
     words = F.split(F.lower(F.col("text").cast("string")), r"\s+")
     after = [F.slice(words, k, F.greatest(F.size(words), F.lit(1))).alias(f"w{k}") for k in (1, 2, 3)]
     threes = documents.where("text is not null").select(F.explode(F.arrays_zip(*after)).alias("w")) \
@@ -111,9 +111,12 @@ def trusted_patterns(documents: DataFrame, mentions: DataFrame, scratch: Scratch
     edges = scratch.keep(mentions.where("context is not null").groupBy("context", "item").agg(F.min("kind").alias("kind")), "edges")
     seeds = edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     seeds = scratch.keep(seeds, "seeds")
-    led = edges.groupBy("context").agg(F.count(F.lit(1)).alias("items"))
-    patterns = seeds.join(led, "context").join(_followers(documents, seeds), "context", "left") \
-                    .select("context", "kind", "seeds", (F.col("items") + F.coalesce("words", F.lit(0))).alias("all"))
+    seeds = seeds.join(edges.groupBy("context").agg(F.count(F.lit(1)).alias("items")), "context")
+    every = F.col("items") + F.coalesce("words", F.lit(0))
+    # Few texts hold identifiers, and the ordinary words there already rule out most patterns: more words only lower their trust.
+    some = documents.where(F.col("text").cast("string").rlike("[0-9@]"))
+    likely = scratch.keep(seeds.join(_followers(some, seeds), "context", "left").where(F.col("items") >= CONFIDENCE * every).drop("words"), "likely")
+    patterns = likely.join(_followers(documents, likely), "context", "left").select("context", "kind", "seeds", every.alias("all"))
     patterns = scratch.keep(patterns, "patterns")
     unknown = edges.where("kind is null")
     degrees = unknown.groupBy("item").agg(F.count(F.lit(1)).alias("contexts"))
