@@ -87,6 +87,7 @@ def genre_name_of_token(token: Column, exclude: tuple[int, ...] = (TV_MOVIE,)) -
     return F.try_element_at(_id_name_map(exclude), token)
 
 
-def genres_json(c: Column) -> Column:
-    """Genre array as JSON text, for delimited exports."""
-    return F.to_json(c)
+def genres_text(c: Column) -> Column:
+    """Genre array as text for delimited exports: [{'id': 27, 'name': 'Horror'}, {'id': 53, 'name': 'Thriller'}]."""
+    entries = F.transform(c, lambda g: F.concat(F.lit("{'id': "), g["id"].cast("string"), F.lit(", 'name': '"), g["name"], F.lit("'}")))
+    return F.concat(F.lit("["), F.array_join(entries, ", "), F.lit("]"))

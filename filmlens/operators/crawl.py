@@ -13,6 +13,22 @@ RECORD_FIELDS = ("id", "title", "release_date", "popularity", "vote_average", "v
                  "original_language", "overview", "genre_ids")
 
 
+def usable_results(pages: DataFrame, genre_id: int = 27, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """(request_id, pass, year, page, fetched_at, pos, rec): the results of pages asking ``genre_id`` that hold it themselves.
+
+    Pages count from the per-year pass, with years in range, and from the broad sweep; ``pos`` counts from 0.
+    """
+    p = pages.where((F.col("with_genres") == genre_id) & (
+        ((F.col("pass") == "year") & F.col("year").between(first_year, last_year)) | (F.col("pass") == "sweep")))
+    r = p.select("request_id", "pass", "year", "page", "fetched_at", F.posexplode("results").alias("pos", "rec"))
+    return r.where(F.exists(F.col("rec.genre_ids"), lambda g: g == genre_id))
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per usable result with its page and its position there, from 1; repeated films stay."""
+    return usable_results(pages).select("request_id", "pass", "year", "page", "fetched_at", (F.col("pos") + 1).alias("position"), "rec.*")
+
+
 def discovered_results(pages: DataFrame, genre_id: int = 27, first_year: int = FIRST_YEAR,
                        last_year: int = LAST_YEAR) -> DataFrame:
     """One row per usable result, with ``is_year`` and its page order ``key``.
@@ -21,11 +37,7 @@ def discovered_results(pages: DataFrame, genre_id: int = 27, first_year: int = F
     or the broad sweep, and results whose genre ids hold ``genre_id``. ``key``
     is (year, page, fetched_at, request_id, position in results).
     """
-    p = pages.where((F.col("with_genres") == genre_id) & (
-        ((F.col("pass") == "year") & F.col("year").between(first_year, last_year)) | (F.col("pass") == "sweep")))
-    r = p.select((F.col("pass") == "year").alias("is_year"), "year", "page", "fetched_at", "request_id",
-                 F.posexplode("results").alias("pos", "rec"))
-    r = r.where(F.exists(F.col("rec.genre_ids"), lambda g: g == genre_id))
+    r = usable_results(pages, genre_id, first_year, last_year).withColumn("is_year", F.col("pass") == "year")
     key = F.struct(F.coalesce(F.col("year"), F.lit(0)).alias("yr"), "page", "fetched_at", "request_id", "pos")
     return r.select(F.col("rec.id").alias("id"), "is_year", "rec", key.alias("key"))
 
@@ -52,6 +64,13 @@ def latest_details(details: DataFrame) -> DataFrame:
     return w.select("id", *[F.col("d")[c].alias(c) for c in cols])
 
 
+def detail_lists() -> dict[str, Column]:
+    """The lists of a detail response as pipe text: company names, country codes and non-empty language codes."""
+    languages = F.filter(F.col("spoken_languages.iso_639_1"), lambda v: v != "")
+    lists = {"production_companies": F.col("production_companies.name"), "production_countries": F.col("production_countries.iso_3166_1"), "spoken_languages": languages}
+    return {name: F.coalesce(F.array_join(values, "|"), F.lit("")) for name, values in lists.items()}
+
+
 def flatten_details(records: DataFrame, details: DataFrame) -> DataFrame:
     """Catalogue rows of discovered records with their detail attached (left join by id).
 
@@ -59,28 +78,39 @@ def flatten_details(records: DataFrame, details: DataFrame) -> DataFrame:
     codes); absent budget and revenue give 0, absent runtime NULL, absent
     status ''; without a detail the lists are ''.
     """
-    d = latest_details(details)
-    j = records.join(d, "id", "left")
+    j = records.join(latest_details(details), "id", "left")
     has = F.col("fetched_at").isNotNull()
-
-    def piped(arr: Column, field: str, non_empty: bool = False) -> Column:
-        vals = F.transform(arr, lambda x: x[field])
-        if non_empty:
-            vals = F.filter(vals, lambda v: v.isNotNull() & (v != ""))
-        return F.when(has, F.coalesce(F.array_join(vals, "|"), F.lit(""))).otherwise(F.lit(""))
-
+    lists = [F.when(has, text).otherwise(F.lit("")).alias(name) for name, text in detail_lists().items()]
     return j.select(
         "id", "title", "release_date", "popularity", "vote_average", "vote_count", "original_language",
         "overview", F.coalesce(F.array_join(F.col("genre_ids").cast("array<string>"), "|"), F.lit("")).alias("genre_ids"),
         F.coalesce(F.col("budget"), F.lit(0)).cast("bigint").alias("budget"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
         F.col("runtime").cast("double").alias("runtime"),
-        piped(F.col("production_companies"), "name").alias("production_companies"),
-        piped(F.col("production_countries"), "iso_3166_1").alias("production_countries"),
-        piped(F.col("spoken_languages"), "iso_639_1", non_empty=True).alias("spoken_languages"),
+        *lists,
         F.when(has, F.coalesce(F.col("status"), F.lit(""))).otherwise(F.lit("")).alias("status"))
 
 
+def refresh_details(catalog: DataFrame, details: DataFrame) -> DataFrame:
+    """``catalog`` with the latest landed detail of each film, and whether that ``changed`` the row.
+
+    Status and lists are taken as given. Of budget, revenue and runtime, 0 means unknown and replaces only NULL, and NULL
+    replaces nothing. Rows without a response stay as they are, and films that only ``details`` has add none.
+    """
+    latest = latest_details(details).select("id", F.struct("status", "budget", "revenue", "runtime", *[text.alias(c) for c, text in detail_lists().items()]).alias("new"))
+
+    def known(name: str) -> Column:
+        new, old = F.col("new")[name], F.col(name)
+        return F.when(new != 0, new).when(new == 0, F.coalesce(old, new)).otherwise(old)
+
+    texts = ("status", *detail_lists())
+    fresh = {c: F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)) for c in texts} | {c: known(c) for c in ("budget", "revenue", "runtime")}
+    changed = F.lit(False)
+    for name, value in fresh.items():
+        changed = changed | ~value.eqNullSafe(F.col(name))
+    return catalog.join(latest, "id", "left").select(*[fresh[c].alias(c) if c in fresh else F.col(c) for c in catalog.columns], changed.alias("changed"))
+
+
 def pending_films(discovered: DataFrame, loaded: DataFrame) -> DataFrame:
     """Discovered records whose id the loaded catalogue lacks."""
     return discovered.join(loaded.select("id").distinct(), "id", "left_anti")

@@ -42,10 +42,6 @@ def tagged(report: str, df: DataFrame) -> DataFrame:
                       for c in REPORT_COLUMNS[1:]])
 
 
-def retention_row(stage: str, total: Column, kept: Column) -> list[Column]:
-    return [F.lit(stage).alias("stage"), total.cast("bigint").alias("total"), kept.cast("bigint").alias("kept")]
-
-
 def retention_table(counts: DataFrame) -> DataFrame:
     """Add dropped and percent kept to (stage, total, kept) rows."""
     return counts.select("stage", "total", "kept", (F.col("total") - F.col("kept")).alias("dropped"),
@@ -60,18 +56,26 @@ def unmapped_genres(source: str, df: DataFrame, col: str) -> DataFrame:
                .select(F.lit(source).alias("source"), "token", "occurrences")
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits that are equal for equal rows, NULLs included, and differ for others but for odds beyond concern.
+
+    Comparing digests shuffles a few bytes of each row instead of all its text.
+    """
+    values = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *reversed(values)).alias("b"))
+
+
 def duplicate_audit(kept: DataFrame) -> DataFrame:
     """Repeated (title, year) groups of genre-kept RT rows: rows, slugs, exact copies and kind.
 
     ``kept`` holds the raw movie columns and ``release_date_year``. Exact copies
-    compare every raw column but line_no, NULLs equal (a row's JSON text).
+    compare every raw column but line_no, NULLs equal.
     """
     content = [c for c in kept.columns if c not in ("line_no", "release_date_year", "genre_ids")]
-    row_text = F.to_json(F.struct(*[F.col(c) for c in content]))
     g = kept.groupBy("title", "release_date_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("id").cast("bigint").alias("slugs"),
-        F.count_distinct(row_text).alias("distinct_rows"))
+        F.count_distinct(row_digest(content)).alias("distinct_rows"))
     g = g.where(F.col("rows") > 1)
     return g.select("title", F.col("release_date_year").cast("int"), "rows", "slugs",
                     (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
@@ -80,11 +84,9 @@ def duplicate_audit(kept: DataFrame) -> DataFrame:
 
 def review_duplicate_audit(raw_reviews: DataFrame) -> DataFrame:
     """Review ids present more than once: rows, distinct rows (all columns, NULLs equal), movies."""
-    cols = raw_reviews.columns
-    row_text = F.to_json(F.struct(*[F.col(c) for c in cols]))
     g = raw_reviews.groupBy("reviewId").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct(row_text).cast("bigint").alias("distinct_rows"),
+        F.count_distinct(row_digest(raw_reviews.columns)).cast("bigint").alias("distinct_rows"),
         F.count_distinct("id").cast("bigint").alias("movies"))
     return g.where(F.col("rows") > 1).select(
         F.col("reviewId").alias("review_id"), "rows", "distinct_rows", "movies",

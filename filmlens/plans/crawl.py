@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
 from filmlens.operators import crawl
+from filmlens.operators.dedupe import first_by_line
 from filmlens.plans.catalog import write_catalog_tables
 from filmlens.plans.common import job_store, table_home
-from filmlens.sources.landing import DISCOVERY_PAGE, FILM_DETAIL
+from filmlens.sources.landing import DISCOVERY_PAGE, FILM_DETAIL, parsed_pages
 from filmlens.sources.store import TableStore
 from filmlens.sources.tables import read_table, table_path
+from filmlens.sources.typed_text import read_typed
+
+CATALOG_TYPES = dict.fromkeys(cat.FILM_COLUMNS, "string") | dict.fromkeys(("id", "vote_count", "budget", "revenue"), "bigint") \
+    | dict.fromkeys(("popularity", "vote_average", "runtime"), "double")
 
 
 def resume_catalog_load(spark: SparkSession, pages: DataFrame, details: DataFrame, raw: DataFrame, home: str) -> DataFrame:
@@ -98,3 +105,35 @@ def catalog_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     loaded = resume_catalog_load(spark, *landed(spark, folder), raw, f"{home}/catalog")
     appended = loaded.join(raw.select("id"), "id", "left_anti")
     return refresh_catalog_tables(spark, f"{home}/tables", raw, appended).select(*cat.FINANCE_COLUMNS)
+
+
+def load_catalog_text(spark: SparkSession, paths: Sequence[str], store: TableStore) -> DataFrame:
+    """Load the catalogue from header CSV text and store it in place of the old one, one row per film.
+
+    Empty fields are NULL, but 0 for budget and revenue. A malformed number fails the load, and the old table stays.
+    """
+    text = read_typed(spark, paths, {"line_no": "bigint"} | CATALOG_TYPES, {"budget": 0, "revenue": 0})
+    with store.change() as run:
+        return run.replace("catalog", first_by_line(text, ["id"]).select(*CATALOG_TYPES))
+
+
+def catalog_detail_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue brought up to date with landed detail responses, and which rows that changed."""
+    rows = read_table(spark, folder, "catalog_raw").select("line_no", *cat.FILM_COLUMNS)
+    with job_store(spark, folder, "catalog_details").change() as run:
+        return run.replace("catalog", crawl.refresh_details(rows, landed(spark, folder)[1]))
+
+
+def load_discovery_text(spark: SparkSession, paths: Sequence[str], store: TableStore) -> DataFrame:
+    """Load landed discovery pages from JSON lines into film records, one row for each usable result.
+
+    A line that isn't one complete JSON object of the page schema never stops the load; it is kept as it is in the table
+    ``broken_lines``. The table ``lines`` has the numbers of loaded and broken lines, counted while the text is read.
+    """
+    parsed = parsed_pages(spark.read.text(list(paths))).withColumn("line", F.when(F.col("page").isNull(), F.col("line")))
+    counts = Observation()
+    with store.change() as run:
+        pages = run.replace("pages", parsed.observe(counts, F.count("page").alias("loaded"), F.count_if(F.col("page").isNull()).alias("broken")))
+        run.replace("broken_lines", pages.where("page is null").select("line"))
+        run.replace("lines", spark.createDataFrame([(counts.get["loaded"], counts.get["broken"])], "loaded long, broken long"))
+        return run.replace("films", crawl.page_records(pages.where("page is not null").select("page.*")))

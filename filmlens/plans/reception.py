@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.functions.dates import release_year
-from filmlens.operators import linking, quality, reception
+from filmlens.functions.genres import holds_genre, map_genre_labels
+from filmlens.operators import imdb, linking, quality, reception, rt
 from filmlens.plans.catalog import catalog
 from filmlens.plans.common import run_home
 from filmlens.plans.sources import (combined, films_with_rt, imdb_tables, rt_reviews_clean, rt_tables,
@@ -118,12 +119,12 @@ def unmapped_genres(spark: SparkSession, folder: str) -> DataFrame:
 def quality_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All ingest reports as one tagged table (lazy)."""
     it = imdb_tables(spark, folder, with_review=True)
-    rt = rt_tables(spark, folder)
+    movies = rt_tables(spark, folder)
     return (quality.tagged("imdb_genre_rejects", quality.genre_reject_report(it.dropped, "tconst", "primaryTitle"))
-            .unionByName(quality.tagged("rt_genre_rejects", quality.genre_reject_report(rt.dropped, "id", "title")))
+            .unionByName(quality.tagged("rt_genre_rejects", quality.genre_reject_report(movies.dropped, "id", "title")))
             .unionByName(quality.tagged("imdb_unmatched", quality.unmatched_report(it.merge.unmatched)))
             .unionByName(quality.tagged("imdb_fuzzy_review", it.merge.review.withColumnRenamed("imdb_id", "source_id")))
-            .unionByName(quality.tagged("rt_missing_year", quality.missing_year_report(rt.movies))))
+            .unionByName(quality.tagged("rt_missing_year", quality.missing_year_report(movies.movies))))
 
 
 def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,35 +137,37 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals kept and dropped at each IMDb and RT cleaning stage, from single-pass counts."""
-    it = imdb_tables(spark, folder)
-    rtt = rt_tables(spark, folder)
-    m = it.merge
-    basics = read_table(spark, folder, "imdb_basics")
-    raw_movies = read_table(spark, folder, "rt_movies")
-    raw_reviews = read_table(spark, folder, "rt_reviews")
-    kept_titles = it.kept.select("tconst")
-    exact_ids = m.exact.select("imdb_id").distinct()
-    reviews_kept = raw_reviews.join(rtt.allowlist, raw_reviews["id"] == rtt.allowlist["rt_id"], "left_semi")
-    reviewed_ids = rtt.allowlist.join(raw_reviews.select(F.col("id").alias("rt_id")).distinct(), "rt_id", "left_semi")
-    rows = [
-        ("imdb_genre", basics, it.kept),
-        ("imdb_exact", kept_titles, exact_ids),
-        ("imdb_fuzzy", m.left_over, m.fuzzy.select("imdb_id").distinct()),
-        ("rt_genre", raw_movies, rtt.kept),
-        ("rt_dedupe", rtt.kept, rtt.movies),
-        ("rt_allowlist", rtt.allowlist, reviewed_ids),
-        ("reviews", raw_reviews, reviews_kept),
-    ]
-    parts = []
-    for stage, total, kept in rows:
-        t = total.agg(F.count(F.lit(1)).alias("total"))
-        k = kept.agg(F.count(F.lit(1)).alias("kept"))
-        parts.append(t.unionByName(k, allowMissingColumns=True)
-                     .agg(F.max("total").alias("total"), F.max("kept").alias("kept"))
-                     .select(F.lit(stage).alias("stage"), F.col("total").cast("bigint"), F.col("kept").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return quality.retention_table(out)
-
+    """Totals kept and dropped at each IMDb and RT cleaning stage.
+
+    Each source is read once: titles, ratings and movies are counted while the columns that linking needs are stored, and
+    reviews by movie.
+    """
+    home = run_home(spark, folder, "retention")
+    basics, movies = Observation(), Observation()
+    horror = F.count_if(holds_genre(F.col("genre_ids"))).alias("kept")
+    every = F.count(F.lit(1)).alias("total")
+
+    titles = read_table(spark, folder, "imdb_basics").withColumn("genre_ids", map_genre_labels(F.col("genres"))).observe(basics, every, horror)
+    titles = replace_table(imdb.typed_titles(titles.where(holds_genre(F.col("genre_ids")))), f"{home}/titles")
+    ratings = read_table(spark, folder, "imdb_ratings")
+    merge = imdb.merge_with_fuzzy_fallback(titles, replace_table(imdb.typed_ratings(ratings), f"{home}/ratings"), "title" in ratings.columns, with_review=False)
+    left_over, linked = merge.left_over.count(), merge.fuzzy.select("imdb_id").distinct().count()
+
+    kept = rt.conform_movies(read_table(spark, folder, "rt_movies")).withColumn("genre_ids", map_genre_labels(F.col("genre"))).observe(movies, every, horror)
+    kept = replace_table(kept.where(holds_genre(F.col("genre_ids"))).select(
+        F.col("id").alias("rt_id"), "title", release_year(F.col("releaseDateTheaters")).alias("year")), f"{home}/movies")
+    ids = kept.select("rt_id").distinct()
+    by_movie = read_table(spark, folder, "rt_reviews").groupBy(F.col("id").alias("rt_id")).agg(F.count(F.lit(1)).alias("n"))
+    reviews = by_movie.join(ids.withColumn("allowed", F.lit(True)), "rt_id", "left") \
+                      .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("allowed"), F.col("n"))), F.lit(0)), F.count("allowed")).first()
+
+    seen, listed = basics.get, movies.get
+    return quality.retention_table(spark.createDataFrame([
+        ("imdb_genre", seen["total"], seen["kept"]),
+        ("imdb_exact", seen["kept"], seen["kept"] - left_over),
+        ("imdb_fuzzy", left_over, linked),
+        ("rt_genre", listed["total"], listed["kept"]),
+        ("rt_dedupe", listed["kept"], kept.select("title", "year").distinct().count()),
+        ("rt_allowlist", ids.count(), reviews[2]),
+        ("reviews", reviews[0], reviews[1]),
+    ], "stage string, total bigint, kept bigint"))

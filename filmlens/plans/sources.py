@@ -31,13 +31,16 @@ def imdb_tables(spark: SparkSession, folder: str, with_review: bool = False) ->
     return ImdbTables(kept, dropped, merge)
 
 
-def imdb_rated(spark: SparkSession, folder: str) -> DataFrame:
-    """Rated horror titles: exact tconst matches plus accepted fuzzy title matches.
+def imdb_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated horror titles with genre list and runtime: exact tconst matches plus accepted fuzzy title matches.
 
     The link is run once and stored, so plans built on it read a small table.
     """
-    rated = imdb_tables(spark, folder).merge.rated.select(*imdb.RATED_COLUMNS)
-    return replace_table(rated, f"{run_home(spark, folder, 'imdb_link')}/rated")
+    return replace_table(imdb_tables(spark, folder).merge.rated, f"{run_home(spark, folder, 'imdb_link')}/rated")
+
+
+def imdb_rated(spark: SparkSession, folder: str) -> DataFrame:
+    return imdb_rated_titles(spark, folder).select(*imdb.RATED_COLUMNS)
 
 
 def write_imdb_tables(run: Change, rated: DataFrame) -> DataFrame:

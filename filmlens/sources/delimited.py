@@ -17,9 +17,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     Fields holding commas, quotes or line breaks are quoted and quotes doubled;
     leading and trailing spaces are kept. An empty frame still yields a file
-    holding the header line.
+    holding the header line. As a file with line breaks in fields is read by one
+    task, files have a bounded number of rows.
     """
-    (df.write
+    (df.write.option("maxRecordsPerFile", 1_000_000)
        .option("header", True).option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", "").option("encoding", "UTF-8")

@@ -8,8 +8,11 @@ the table's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 RESULT = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
     T.StructField("release_date", T.StringType()), T.StructField("popularity", T.DoubleType()),
@@ -38,9 +41,19 @@ FILM_DETAIL = T.StructType([
 
 def read_discovery_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed discovery pages, one JSON object per line, in the page schema."""
-    return spark.read.schema(DISCOVERY_PAGE).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    return spark.read.schema(DISCOVERY_PAGE).option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
 def read_film_details(spark: SparkSession, path: str) -> DataFrame:
     """Landed film-detail responses, one JSON object per line, in the detail schema."""
-    return spark.read.schema(FILM_DETAIL).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    return spark.read.schema(FILM_DETAIL).option("timestampNTZFormat", TIME_FORMAT).json(path)
+
+
+def parsed_pages(lines: DataFrame) -> DataFrame:
+    """(line, page) for each line of text (column ``value``); ``page`` is NULL where it isn't one complete page object."""
+    schema = T.StructType([*DISCOVERY_PAGE.fields, T.StructField("_broken", T.StringType())])
+    page = F.from_json("value", schema, {"timestampNTZFormat": TIME_FORMAT, "columnNameOfCorruptRecord": "_broken"})
+    parsed = lines.select(F.col("value").alias("line"), page.alias("page"))
+    # A variant is only made of text that is one JSON value to its end.
+    whole = F.col("page._broken").isNull() & F.col("line").rlike(r"^\s*\{") & F.try_parse_json("line").isNotNull()
+    return parsed.select("line", F.when(whole, F.col("page").dropFields("_broken")).alias("page"))
