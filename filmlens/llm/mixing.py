@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.llm.shingles import text_chunks, word_hashes
@@ -104,18 +104,18 @@ def rake(cells: DataFrame, temperature: float, shares: Mapping[str, Mapping[str
     fitted = scratch.keep(cells.select(*SIDES, "tokens", F.lit(1 / total).alias("rate")), "round-0")
     errors: list[float] = []
     while True:
-        fitted, seen = fitted.withColumn("off", F.lit(0.0)), Observation()
+        fitted = fitted.withColumn("off", F.lit(0.0))
         for side in SIDES:
             weight = F.col("tokens") * F.col("rate")
             scale = fitted.groupBy(side).agg(F.sum(weight).alias("sum")).join(targets[side], side) \
                           .select(side, F.coalesce(F.try_divide("target", "sum"), F.lit(0.0)).alias("by"))
             fitted = fitted.join(scale, side).select(*SIDES, "tokens", (F.col("rate") * F.col("by")).alias("rate"),
                                                      (F.col("off") + weight * F.abs(F.col("by") - 1)).alias("off"))
-        fitted = scratch.keep(fitted.observe(seen, F.sum("off").alias("off")), f"round-{len(errors) + 1}").drop("off")
+        fitted = scratch.keep(fitted, f"round-{len(errors) + 1}")
         scratch.drop(f"round-{len(errors)}")
-        errors.append(seen.get["off"])
+        errors.append(fitted.agg(F.sum("off")).first()[0])
         if errors[-1] <= TOLERANCE or len(errors) > PATIENCE and errors[-1 - PATIENCE] - errors[-1] <= TOLERANCE / 10:
-            return fitted
+            return fitted.drop("off")
 
 
 def calibrate(rates: DataFrame, kept_tokens: float) -> DataFrame:

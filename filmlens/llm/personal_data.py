@@ -109,14 +109,13 @@ def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 def trusted_patterns(documents: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """(context, kind, trust) of every pattern, from ``mentions`` (context, item, kind), where kind is null if unknown."""
     edges = scratch.keep(mentions.where("context is not null").groupBy("context", "item").agg(F.min("kind").alias("kind")), "edges")
-    seeds = edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    seeds = scratch.keep(seeds, "seeds")
-    seeds = seeds.join(edges.groupBy("context").agg(F.count(F.lit(1)).alias("items")), "context")
+    led = edges.groupBy("context").agg(F.count(F.lit(1)).alias("items"), F.count_if(F.col("kind").isNull()).alias("unknown"))
+    seeds = edges.where("kind is not null").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).join(led, "context")
+    # What follows most contexts is of several kinds, which no further word can mend.
+    likely = (F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") + F.col("unknown") >= CONFIDENCE * F.col("items"))
+    seeds = scratch.keep(seeds.where(likely), "seeds")
     every = F.col("items") + F.coalesce("words", F.lit(0))
-    # Few texts hold identifiers, and the ordinary words there already rule out most patterns: more words only lower their trust.
-    some = documents.where(F.col("text").cast("string").rlike("[0-9@]"))
-    likely = scratch.keep(seeds.join(_followers(some, seeds), "context", "left").where(F.col("items") >= CONFIDENCE * every).drop("words"), "likely")
-    patterns = likely.join(_followers(documents, likely), "context", "left").select("context", "kind", "seeds", every.alias("all"))
+    patterns = seeds.join(_followers(documents, seeds), "context", "left").select("context", "kind", "seeds", every.alias("all"))
     patterns = scratch.keep(patterns, "patterns")
     unknown = edges.where("kind is null")
     degrees = unknown.groupBy("item").agg(F.count(F.lit(1)).alias("contexts"))
