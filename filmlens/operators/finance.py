@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlens.functions import finance as fin
 from filmlens.functions.dates import month_of_text, year_of_text
-
+from filmlens.functions.text import strip_ws
 
 
 def _roi_measures():
@@ -223,3 +223,44 @@ def subgenre_cycles(films: DataFrame, genres: DataFrame, timeline: DataFrame) ->
     return out.select(F.col("decade").cast("int"), "genre_name", "films",
                       (F.col("films") / F.col("dn")).alias("decade_share"),
                       F.coalesce(F.col("decade_events"), F.lit(0)).cast("bigint").alias("decade_events"))
+
+
+def money_columns() -> list[Column]:
+    """Films, money and mean ROI of a group, the latter also without unicorns."""
+    return [F.count(F.lit(1)).alias("films"), F.sum("budget").alias("total_budget"), F.sum("revenue").alias("total_revenue"),
+            fin.mean_roi(F.col("roi")).alias("mean_roi"), fin.mean_roi_adjusted(F.col("roi")).alias("mean_roi_adjusted")]
+
+
+def finance_cube(financials: DataFrame, genres: DataFrame) -> DataFrame:
+    """Films and money at every level of decade, budget tier, release month and genre; levels that are not chosen are NULL.
+
+    With a genre, a film counts once under each of its genres; without, every film counts once.
+    """
+    month = F.coalesce(month_of_text(F.col("release_date")), F.lit(0)).cast("int")
+    films = financials.select("id", "decade", "budget_tier", month.alias("release_month"), "budget", "revenue", "roi")
+    tagged = films.join(genres.select(F.col("film_id").alias("id"), "genre_name").distinct(), "id")
+    levels = ["decade", "budget_tier", "release_month"]
+    every = films.cube(*levels).agg(*money_columns()).where("films > 0").withColumn("genre_name", F.lit(None).cast("string"))
+    by_genre = tagged.cube(*levels, "genre_name").agg(*money_columns(), F.grouping("genre_name").alias("without")).where("without = 0").drop("without")
+    return every.unionByName(by_genre).select(*levels, "genre_name", "films", "total_budget", "total_revenue", "mean_roi", "mean_roi_adjusted")
+
+
+def maker_track_records(financials: DataFrame, movies: DataFrame) -> DataFrame:
+    """Films, losers, money, ROI and active years of every production company and director.
+
+    Directors come from the RT movie (title, release_date_year, director) of the film's title and year. A film counts in
+    full for each of its makers, once each.
+    """
+    films = financials.withColumn("year", year_of_text(F.col("release_date")))
+    directed = movies.where("release_date_year > 0").select("title", F.col("release_date_year").alias("year"), "director")
+    films = films.join(directed, ["title", "year"], "left")
+
+    def names(kind: str, text: str, mark: str) -> Column:
+        parts = F.transform(F.split(F.coalesce(text, F.lit("")), mark), strip_ws)
+        return F.transform(F.array_distinct(F.filter(parts, lambda n: n != "")), lambda n: F.struct(F.lit(kind).alias("dimension"), n.alias("name")))
+
+    makers = F.concat(names("company", "production_companies", "[|]"), names("director", "director", ","))
+    year = F.when(F.col("year") > 0, F.col("year")).cast("int")
+    return films.select("budget", "revenue", "roi", year.alias("year"), F.inline(makers)).groupBy("dimension", "name").agg(
+        *money_columns(), F.count_if(F.col("roi") < 0).alias("losers"), F.min("year").alias("first_year"), F.max("year").alias("last_year")) \
+        .select("dimension", "name", "films", "losers", "total_budget", "total_revenue", "mean_roi", "mean_roi_adjusted", "first_year", "last_year")

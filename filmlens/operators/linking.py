@@ -106,3 +106,42 @@ def slug_title_links(films: DataFrame, movies: DataFrame) -> DataFrame:
                           F.explode(slug_keys(F.col("rt_id"))).alias("key"))
     return keyed.join(films.withColumn("key", compact_key(F.col("title"))), ["key", "release_year"]) \
                 .select("rt_id", "id", "rt_title", "title", F.col("release_year").cast("int").alias("release_year")).distinct()
+
+
+def best_rt_links(films: DataFrame, slug: DataFrame, fuzzy: DataFrame, scores: DataFrame) -> DataFrame:
+    """The best RT movie of each film: its exact match, else one by slug, else one by fuzzy title.
+
+    ``films``: id, title, release_year and the exact match's rt_id and scores; ``slug`` and ``fuzzy``: id, rt_id;
+    ``scores``: one row per rt_id. ``linked_films`` counts the films that share a movie, which points to wrong links.
+    """
+    lowest = [links.groupBy("id").agg(F.min("rt_id").alias(name)) for links, name in ((slug, "by_slug"), (fuzzy, "by_title"))]
+    found = films.withColumnsRenamed({"tomatometer": "t", "audience_score": "a"}).join(lowest[0], "id", "left").join(lowest[1], "id", "left")
+    exact = F.col("rt_id").isNotNull()
+    method = F.when(exact, "exact").when(F.col("by_slug").isNotNull(), "slug").when(F.col("by_title").isNotNull(), "fuzzy").otherwise("none")
+    found = found.select("id", "title", "release_year", method.alias("method"), F.coalesce("rt_id", "by_slug", "by_title").alias("rt_id"), "t", "a")
+    shared = found.where("rt_id is not null").groupBy("rt_id").agg(F.count(F.lit(1)).alias("linked_films"))
+    exact = F.col("method") == "exact"
+    return found.join(scores, "rt_id", "left").join(shared, "rt_id", "left").select(
+        "id", "title", "release_year", "method", "rt_id", F.when(exact, F.col("t")).otherwise(F.col("tomatometer")).alias("tomatometer"),
+        F.when(exact, F.col("a")).otherwise(F.col("audience_score")).alias("audience_score"), "linked_films")
+
+
+def genre_agreement(films: DataFrame, film_genres: DataFrame, imdb: DataFrame, rt: DataFrame) -> DataFrame:
+    """How the genre lists of a film's sources agree, for films that IMDb or RT has under the same title and year.
+
+    ``films``: id, title, release_year; ``imdb`` and ``rt``: title, release_year, their id and ``genres``, an array of
+    distinct names, one row per title and year.
+    """
+    names = film_genres.groupBy(F.col("film_id").alias("id")).agg(F.sort_array(F.collect_set("genre_name")).alias("catalog_genres"))
+    keys = ["title", "release_year"]
+    j = films.where("release_year > 0").join(imdb.withColumnRenamed("genres", "imdb_genres"), keys, "left").join(rt.withColumnRenamed("genres", "rt_genres"), keys, "left") \
+             .where("imdb_id is not null or rt_id is not null").join(names, "id", "left") \
+             .withColumn("catalog_genres", F.coalesce("catalog_genres", F.array().cast("array<string>")))
+
+    def alike(a: str, b: str) -> Column:
+        return F.try_divide(F.size(F.array_intersect(a, b)).cast("double"), F.size(F.array_union(a, b)))
+
+    return j.select("id", "title", "imdb_id", "rt_id", "catalog_genres", "imdb_genres", "rt_genres",
+                    F.array_contains("imdb_genres", "Horror").alias("imdb_horror"), F.array_contains("rt_genres", "Horror").alias("rt_horror"),
+                    *[F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), alike(a, b)).alias(name) for name, a, b in (
+                        ("catalog_imdb", "catalog_genres", "imdb_genres"), ("catalog_rt", "catalog_genres", "rt_genres"), ("imdb_rt", "imdb_genres", "rt_genres"))])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmlens.functions.dates import RELEASE_DATE_FORMATS, matched_format, release_year
 from filmlens.functions.genres import label_is_known, label_tokens
 from filmlens.functions.scores import normalize_score, score_notation
+from filmlens.functions.text import WS
 
 REPORT_COLUMNS = ("report", "source_id", "title", "error_type", "details", "best_match", "score")
 
@@ -93,6 +94,20 @@ def review_duplicate_audit(raw_reviews: DataFrame) -> DataFrame:
         (F.col("distinct_rows") > 1).alias("edited"))
 
 
+def copied_reviews(raw_reviews: DataFrame) -> DataFrame:
+    """Review texts under several review ids: reviews, critics, outlets and movies of each.
+
+    Texts are equal without regard to case and white space. Digests find the texts with more than one review id first, so
+    only those are shuffled as text.
+    """
+    text = F.trim(F.regexp_replace(F.lower("reviewText"), f"{WS}+", " "))
+    rows = raw_reviews.select(text.alias("text"), "reviewId", "criticName", F.col("publicatioName").alias("outlet"), F.col("id").alias("movie")).where("text != ''")
+    rows = rows.withColumn("digest", row_digest(["text"]))
+    copied = rows.groupBy("digest").agg(F.min("reviewId").alias("a"), F.max("reviewId").alias("b")).where("a < b").select("digest")
+    names = {"reviews": "reviewId", "critics": "criticName", "outlets": "outlet", "movies": "movie"}
+    return rows.join(copied, "digest", "left_semi").groupBy("text").agg(*[F.count_distinct(c).alias(name) for name, c in names.items()])
+
+
 def score_notation_audit(raw_reviews: DataFrame) -> DataFrame:
     s = raw_reviews.select(score_notation(F.col("originalScore")).alias("notation"),
                            normalize_score(F.col("originalScore")).alias("v"))

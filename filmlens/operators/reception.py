@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlens.functions import finance as fin
-from filmlens.functions.dates import review_timestamp
+from filmlens.functions.dates import month_of_text, review_timestamp
 from filmlens.operators.linking import film_genre_links, in_reception
 
 
@@ -80,24 +80,69 @@ def top_critic_effect(reviews: DataFrame, combined: DataFrame, genres: DataFrame
     return top_critic_effect_from_sums(genre_score_sums(reviews, combined, genres))
 
 
-def distributor_tier_performance(financials: DataFrame, combined: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Mean ROI and revenue by distributor tier and decade; unlisted distributors are independent."""
+def distributor_tier(distributor: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``distributor`` (id, distributor) with the tier of each; unlisted distributors are independent, blank ones left out."""
     def key(c):
         return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
-    f = financials.select("id", "roi", "revenue", "decade") \
-                  .join(combined.select("id", "distributor"), "id") \
-                  .where(F.col("distributor").isNotNull() & (key(F.col("distributor")) != ""))
-    t = tiers.select(key(F.col("distributor")).alias("dkey"), "tier") \
-             .groupBy("dkey").agg(F.min("tier").alias("tier"))
-    j = f.withColumn("dkey", key(F.col("distributor"))).join(t, "dkey", "left") \
-         .withColumn("tier", F.coalesce(F.col("tier"), F.lit("independent")))
+    t = tiers.select(key(F.col("distributor")).alias("dkey"), "tier").groupBy("dkey").agg(F.min("tier").alias("tier"))
+    named = distributor.select("id", key(F.col("distributor")).alias("dkey")).where("dkey != ''")
+    return named.join(t, "dkey", "left").select("id", F.coalesce("tier", F.lit("independent")).alias("tier"))
+
+
+def distributor_tier_performance(financials: DataFrame, combined: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Mean ROI and revenue by distributor tier and decade; unlisted distributors are independent."""
+    j = financials.select("id", "roi", "revenue", "decade").join(distributor_tier(combined, tiers), "id")
     return j.groupBy("tier", "decade").agg(
         F.count(F.lit(1)).cast("bigint").alias("films"), fin.mean_roi(F.col("roi")).alias("mean_roi"),
         fin.mean_roi_adjusted(F.col("roi")).alias("mean_roi_adjusted"),
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue"))
 
 
+def assumption_verdicts(financials: DataFrame, combined: DataFrame, tiers: DataFrame, critics: DataFrame) -> DataFrame:
+    """The project's assumptions, each as a comparison of two means: does the claimed group do better than the other?
+
+    ``critics`` has top_mean, top_reviews, other_mean and other_reviews of horror reviews. Means of ROI leave unicorns out.
+    """
+    view = combined.select("id", in_reception().alias("rated"), F.col("critic_audience_delta").alias("delta"), "original_language")
+    month = F.coalesce(month_of_text(F.col("release_date")), F.lit(0))
+    films = financials.select("id", "budget_tier", month.alias("month"), F.when(F.col("roi") <= fin.UNICORN_ROI, F.col("roi")).alias("roi"),
+                              F.col("revenue").cast("double").alias("revenue")).join(view, "id", "left").join(distributor_tier(combined, tiers), "id", "left")
+    tier, rated, delta = F.col("tier"), F.col("rated"), F.col("delta")
+
+    def compared(name: str, value: str, claimed: Column, other: Column) -> Column:
+        sides = [F.when(side, F.col(value)) for side in (claimed, other)]
+        return F.struct(F.lit(name).alias("assumption"), F.avg(sides[0]).alias("claimed"), F.count(sides[0]).alias("claimed_n"),
+                        F.avg(sides[1]).alias("other"), F.count(sides[1]).alias("other_n"))
+
+    money = films.agg(F.array(
+        compared("cheap_roi", "roi", F.col("budget_tier").isin("micro", "low"), F.col("budget_tier").isin("mid", "wide")),
+        compared("independent_roi", "roi", tier == "independent", tier == "major"),
+        compared("studio_revenue", "revenue", tier == "major", tier == "independent"),
+        compared("audience_revenue", "revenue", rated & (delta < 0), rated & (delta > 0))).alias("rows")).select(F.inline("rows"))
+    months = films.where("month between 1 and 12").groupBy("month").agg(F.avg("revenue").alias("mean"), F.count(F.lit(1)).alias("n"))
+    october, rival = F.col("month") == 10, F.when(F.col("month") != 10, F.struct("mean", -F.col("month")))
+    release = months.agg(F.max(F.when(october, F.col("mean"))).alias("claimed"), F.coalesce(F.max(F.when(october, F.col("n"))), F.lit(0)).alias("claimed_n"),
+                         F.max_by("mean", rival).alias("other"), F.coalesce(F.max_by("n", rival), F.lit(0)).alias("other_n"))
+    foreign = F.col("original_language") != "en"
+    abroad = view.where("rated").agg(F.array(compared("foreign_critics", "delta", foreign, ~foreign)).alias("rows")).select(F.inline("rows"))
+    said = critics.agg(F.max("other_mean").alias("claimed"), F.coalesce(F.max("other_reviews"), F.lit(0)).alias("claimed_n"),
+                       F.max("top_mean").alias("other"), F.coalesce(F.max("top_reviews"), F.lit(0)).alias("other_n"))
+    rows = money.unionByName(release.withColumn("assumption", F.lit("october_revenue"))).unionByName(abroad).unionByName(said.withColumn("assumption", F.lit("top_critics")))
+    return rows.select("*", (F.col("claimed") > F.col("other")).alias("holds"))
+
+
+def consensus_history(reviews: DataFrame) -> DataFrame:
+    """Per movie and year of review: reviews and the share of fresh ones, in that year and up to its end."""
+    fresh = F.count_if(F.col("review_state") == "fresh")
+    years = reviews.where("creation_date is not null and review_state in ('fresh', 'rotten')") \
+                   .groupBy("rt_id", F.year("creation_date").alias("year")).agg(F.count(F.lit(1)).alias("reviews"), fresh.alias("fresh"))
+    so_far = Window.partitionBy("rt_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)  # a row a year
+    total = F.sum("reviews").over(so_far)
+    return years.select("rt_id", "year", "reviews", (F.col("fresh") * 100.0 / F.col("reviews")).alias("fresh_pct"), total.alias("reviews_to_date"),
+                        (F.sum("fresh").over(so_far) * 100.0 / total).alias("fresh_pct_to_date"))
+
+
 def geography_divergence(combined: DataFrame) -> DataFrame:
     """Films, reception films and mean divergence by decade per language and per production country."""
     c = combined.where(F.col("release_year") > 0).select(

@@ -164,3 +164,9 @@ def release_month_share(spark: SparkSession, folder: str) -> DataFrame:
 def subgenre_cycles(spark: SparkSession, folder: str) -> DataFrame:
     t = catalog(spark, folder)
     return fa.subgenre_cycles(t.films, t.genres, read_table(spark, folder, "cultural_timeline"))
+
+
+def finance_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals for any choice of decade, budget tier, release month and genre."""
+    t = catalog(spark, folder)
+    return fa.finance_cube(t.financials, t.genres)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.operators import catalog as cat
@@ -128,12 +128,11 @@ def load_discovery_text(spark: SparkSession, paths: Sequence[str], store: TableS
     """Load landed discovery pages from JSON lines into film records, one row for each usable result.
 
     A line that isn't one complete JSON object of the page schema never stops the load; it is kept as it is in the table
-    ``broken_lines``. The table ``lines`` has the numbers of loaded and broken lines, counted while the text is read.
+    ``broken_lines``. The table ``lines`` has the numbers of loaded and broken lines.
     """
     parsed = parsed_pages(spark.read.text(list(paths))).withColumn("line", F.when(F.col("page").isNull(), F.col("line")))
-    counts = Observation()
     with store.change() as run:
-        pages = run.replace("pages", parsed.observe(counts, F.count("page").alias("loaded"), F.count_if(F.col("page").isNull()).alias("broken")))
+        pages = run.replace("pages", parsed)
         run.replace("broken_lines", pages.where("page is null").select("line"))
-        run.replace("lines", spark.createDataFrame([(counts.get["loaded"], counts.get["broken"])], "loaded long, broken long"))
+        run.replace("lines", pages.agg(F.count("page").alias("loaded"), F.count("line").alias("broken")))
         return run.replace("films", crawl.page_records(pages.where("page is not null").select("page.*")))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlens.functions.dates import release_year
-from filmlens.functions.genres import holds_genre, map_genre_labels
 from filmlens.operators import imdb, linking, quality, reception, rt
 from filmlens.plans.catalog import catalog
 from filmlens.plans.common import run_home
@@ -44,6 +43,23 @@ def distributor_tier_performance(spark: SparkSession, folder: str) -> DataFrame:
                                                   read_table(spark, folder, "distributor_tiers"))
 
 
+def assumption_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The core assumptions on finance, reception and geography with their verdicts."""
+    critics = top_critic_effect(spark, folder).where("genre_name = 'Horror'")
+    return reception.assumption_verdicts(catalog(spark, folder).financials, combined(spark, folder), read_table(spark, folder, "distributor_tiers"), critics) \
+                    .select("assumption", "claimed", "claimed_n", "other", "other_n", "holds")
+
+
+def critic_consensus_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the critics' verdict on each horror movie moved over the years."""
+    return reception.consensus_history(rt_reviews_clean(spark, folder))
+
+
+def copied_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review texts that were posted under several review ids."""
+    return quality.copied_reviews(read_table(spark, folder, "rt_reviews"))
+
+
 def geography_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return reception.geography_divergence(combined(spark, folder))
 
@@ -139,35 +155,29 @@ def quality_reports_export(spark: SparkSession, folder: str) -> DataFrame:
 def retention_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Totals kept and dropped at each IMDb and RT cleaning stage.
 
-    Each source is read once: titles, ratings and movies are counted while the columns that linking needs are stored, and
-    reviews by movie.
+    The rows of each source are read once: what linking needs of the kept titles, ratings and movies is stored, and reviews
+    are counted by movie. Totals come from the files' footers.
     """
     home = run_home(spark, folder, "retention")
-    basics, movies = Observation(), Observation()
-    horror = F.count_if(holds_genre(F.col("genre_ids"))).alias("kept")
-    every = F.count(F.lit(1)).alias("total")
-
-    titles = read_table(spark, folder, "imdb_basics").withColumn("genre_ids", map_genre_labels(F.col("genres"))).observe(basics, every, horror)
-    titles = replace_table(imdb.typed_titles(titles.where(holds_genre(F.col("genre_ids")))), f"{home}/titles")
+    basics, movies = read_table(spark, folder, "imdb_basics"), read_table(spark, folder, "rt_movies")
+    titles = replace_table(imdb.typed_titles(imdb.split_by_genre(basics)[0]), f"{home}/titles")
     ratings = read_table(spark, folder, "imdb_ratings")
     merge = imdb.merge_with_fuzzy_fallback(titles, replace_table(imdb.typed_ratings(ratings), f"{home}/ratings"), "title" in ratings.columns, with_review=False)
     left_over, linked = merge.left_over.count(), merge.fuzzy.select("imdb_id").distinct().count()
 
-    kept = rt.conform_movies(read_table(spark, folder, "rt_movies")).withColumn("genre_ids", map_genre_labels(F.col("genre"))).observe(movies, every, horror)
-    kept = replace_table(kept.where(holds_genre(F.col("genre_ids"))).select(
-        F.col("id").alias("rt_id"), "title", release_year(F.col("releaseDateTheaters")).alias("year")), f"{home}/movies")
+    kept = replace_table(rt.typed_movies(rt.split_movies(movies)[0]).select("rt_id", "title", "release_date_year"), f"{home}/movies")
     ids = kept.select("rt_id").distinct()
     by_movie = read_table(spark, folder, "rt_reviews").groupBy(F.col("id").alias("rt_id")).agg(F.count(F.lit(1)).alias("n"))
     reviews = by_movie.join(ids.withColumn("allowed", F.lit(True)), "rt_id", "left") \
                       .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("allowed"), F.col("n"))), F.lit(0)), F.count("allowed")).first()
 
-    seen, listed = basics.get, movies.get
+    n_titles, n_kept = titles.count(), kept.count()
     return quality.retention_table(spark.createDataFrame([
-        ("imdb_genre", seen["total"], seen["kept"]),
-        ("imdb_exact", seen["kept"], seen["kept"] - left_over),
+        ("imdb_genre", basics.count(), n_titles),
+        ("imdb_exact", n_titles, n_titles - left_over),
         ("imdb_fuzzy", left_over, linked),
-        ("rt_genre", listed["total"], listed["kept"]),
-        ("rt_dedupe", listed["kept"], kept.select("title", "year").distinct().count()),
+        ("rt_genre", movies.count(), n_kept),
+        ("rt_dedupe", n_kept, kept.select("title", "release_date_year").distinct().count()),
         ("rt_allowlist", ids.count(), reviews[2]),
         ("reviews", reviews[0], reviews[1]),
     ], "stage string, total bigint, kept bigint"))

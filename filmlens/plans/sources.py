@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlens.operators import imdb, linking, quality, rt
+from filmlens.operators import finance, imdb, linking, quality, rt
 from filmlens.plans.catalog import catalog
 from filmlens.plans.common import job_store, run_home
 from filmlens.sources.sinks import replace_table
@@ -129,3 +129,8 @@ def analysis_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def reviews_with_genres(spark: SparkSession, folder: str) -> DataFrame:
     return linking.reviews_with_genres(rt_reviews_clean(spark, folder), films_with_rt(spark, folder),
                                        catalog(spark, folder).genres)
+
+
+def maker_track_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Track record of each production company and director."""
+    return finance.maker_track_records(catalog(spark, folder).financials, rt_movies_clean(spark, folder))

@@ -54,6 +54,8 @@ def parsed_pages(lines: DataFrame) -> DataFrame:
     schema = T.StructType([*DISCOVERY_PAGE.fields, T.StructField("_broken", T.StringType())])
     page = F.from_json("value", schema, {"timestampNTZFormat": TIME_FORMAT, "columnNameOfCorruptRecord": "_broken"})
     parsed = lines.select(F.col("value").alias("line"), page.alias("page"))
-    # A variant is only made of text that is one JSON value to its end.
-    whole = F.col("page._broken").isNull() & F.col("line").rlike(r"^\s*\{") & F.try_parse_json("line").isNotNull()
+    # Parsers stop at the end of an object. Within brackets, whatever follows it breaks the array or is a second entry.
+    entries = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    single = entries.isNotNull() & F.try_variant_get(entries, "$[1]", "variant").isNull()
+    whole = F.col("page._broken").isNull() & F.col("line").rlike(r"^\s*\{") & single
     return parsed.select("line", F.when(whole, F.col("page").dropFields("_broken")).alias("page"))

@@ -26,6 +26,7 @@ JOBS = {
     "subgenre_cycles": catalog.subgenre_cycles, "vote_threshold_sensitivity": catalog.vote_threshold_sensitivity,
     "unicorn_films": catalog.unicorn_films, "unmapped_genres": reception.unmapped_genres,
     "score_notation_audit": reception.score_notation_audit,
+    "finance_cube": catalog.finance_cube, "copied_reviews": reception.copied_reviews,
 }
 
 TABLES = ("catalog_raw", "discovery_pages", "film_details", "rt_reviews", "cultural_timeline", "imdb_basics",
