@@ -43,14 +43,16 @@ def is_held_out(review_id) -> F.Column:
     return review_id % 5 == 0
 
 
+def fit_text_classifier(train: DataFrame) -> PipelineModel:
+    """Logistic regression of ``label`` (0 or 1) on ``text``."""
+    return Pipeline(stages=text_features() + [LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0)]).fit(spread(train))
+
+
 def fit_sentiment(reviews: DataFrame) -> PipelineModel:
     """Logistic regression on review text, trained on labelled, non-held-out reviews."""
     labelled = reviews.where(F.col("scoreSentiment").isin("POSITIVE", "NEGATIVE") & F.col("reviewText").isNotNull()
                              & ~is_held_out(F.col("reviewId")))
-    train = spread(labelled.select(F.col("reviewText").alias("text"),
-                                   (F.col("scoreSentiment") == "POSITIVE").cast("double").alias("label")))
-    lr = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=text_features() + [lr]).fit(train)
+    return fit_text_classifier(labelled.select(F.col("reviewText").alias("text"), (F.col("scoreSentiment") == "POSITIVE").cast("double").alias("label")))
 
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 @dataclass
 class ScoreModel:
-    """Text sentiment classifier and the median score per decile of its probability."""
+    """Text classifier of positive reviews and the median score per decile of its probability."""
     pipeline: PipelineModel
     medians: list[float]
 
@@ -79,22 +81,21 @@ def _decile(p: F.Column) -> F.Column:
     return F.least(F.floor(p * DECILES), F.lit(DECILES - 1)).cast("int")
 
 
-def fit_score_model(reviews: DataFrame, known: DataFrame) -> ScoreModel:
-    """Text model of the normalised score, aimed at absolute error.
+def fit_score_model(known: DataFrame) -> ScoreModel:
+    """Text model of the normalised score, aimed at absolute error, from ``known`` rows (text, score, positive).
 
-    The text is reduced to one number, the probability that the review reads
-    positive (a logistic regression on text, trained on the sentiment labels
-    of non-held-out reviews). Known training scores (``text``, ``score``) are
-    grouped by decile of that probability, and each decile imputes its median
-    score, the value that minimises absolute error within it. Only ten decile
-    medians come to the driver.
+    The text is reduced to one number, the probability that the review is ``positive`` (0, 1 or NULL), which notations of
+    the score don't blur. The rows are grouped by decile of that probability, and each decile imputes its median score, the
+    value that minimises absolute error within it. Only ten decile medians come to the driver.
     """
-    pipeline = fit_sentiment(reviews)
+    middle = known.approxQuantile("score", [0.5], 0.001)
+    if not middle:
+        raise ValueError("no review with a text and a score to learn from")
+    pipeline = fit_text_classifier(known.where("positive is not null").select("text", F.col("positive").cast("double").alias("label")))
     fitted = pipeline.transform(known).withColumn("d", _decile(vector_to_array("probability")[1]))
     med = fitted.groupBy("d").agg(F.percentile_approx("score", 0.5, 10000).alias("m")).collect()
-    mid = known.approxQuantile("score", [0.5], 0.001)[0]
     by_d = {int(r["d"]): float(r["m"]) for r in med}
-    return ScoreModel(pipeline, [by_d.get(k, mid) for k in range(DECILES)])
+    return ScoreModel(pipeline, [by_d.get(k, middle[0]) for k in range(DECILES)])
 
 
 def impute_scores(model: ScoreModel, rows: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 def review_score_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predict missing normalised scores from review text; keep known scores as they are."""
     reviews = read_table(spark, folder, "rt_reviews").where(F.col("reviewText").isNotNull())
+    positive = F.when(F.col("scoreSentiment") == "POSITIVE", 1).when(F.col("scoreSentiment") == "NEGATIVE", 0)
     rows = reviews.select("id", F.col("reviewId").alias("review_id"), F.col("reviewText").alias("text"),
-                          normalize_score(F.col("originalScore")).alias("normalized_score"))
+                          normalize_score(F.col("originalScore")).alias("normalized_score"), positive.alias("positive"))
     known = rows.where(F.col("normalized_score").isNotNull() & ~models.is_held_out(F.col("review_id"))) \
-                .select("text", F.col("normalized_score").alias("score"))
-    model = models.fit_score_model(read_table(spark, folder, "rt_reviews"), known)
-    return models.impute_scores(model, rows).select("id", "review_id", "normalized_score",
+                .select("text", F.col("normalized_score").alias("score"), "positive")
+    model = models.fit_score_model(known)
+    return models.impute_scores(model, rows.drop("positive")).select("id", "review_id", "normalized_score",
                                                     "imputed_score", "filled_score")
 
 
