@@ -58,6 +58,11 @@ def with_topics(documents: DataFrame, scratch: Scratch) -> DataFrame:
     count = filled.count()
     if not count:
         return profiles.select("doc_id", "source", "lang", F.lit(0).alias("topic"), "tokens")
+    own = F.xxhash64("words")
+    kinds = [r[0] for r in filled.groupBy(own.alias("kind")).count().select("kind").limit(TOPICS + 1).collect()]
+    if len(kinds) <= TOPICS:  # each different profile is a topic; Spark's clustering needs more of them than clusters
+        topic = F.when(F.col("tokens") > 0, F.array_position(F.array(*map(F.lit, sorted(kinds))), own) - 1).otherwise(0)
+        return profiles.select("doc_id", "source", "lang", topic.cast("int").alias("topic"), "tokens")
     # Words tell the language first of all. What a document has more or less than the mean of its language tells the topic.
     usual = filled.groupBy("lang").agg(Summarizer.mean(array_to_vector(F.col("words").cast("array<double>"))).alias("mean"))
     usual = scratch.keep(usual.select("lang", vector_to_array("mean").alias("mean")), "usual")
