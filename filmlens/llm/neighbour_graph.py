@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product: a neighbour graph and greedy search in it.
 
-The index is cut into shards of bounded size. In every shard NN-descent improves a random graph: Spark joins each vector
-to the neighbours of its neighbours, in both directions, and the nearest of them become its neighbours in the next round.
-A query searches each shard greedily: from entry points that lead to every vector of the shard it always moves on from the
-nearest one not yet expanded, until all in its beam are. The shards' findings are merged by exact inner product in double precision.
+The index is cut into shards of bounded size. In every shard each vector is linked to its nearest ones, and they to it. A
+query searches each shard greedily: from entry points that lead to every vector of the shard it always moves on from the
+nearest ones not yet expanded, until all in its beam are. The shards' findings are merged by exact inner product in double
+precision.
+
+The neighbours of a shard come from one matrix product, as do the scores of the entry points, which are many: steps in the
+graph then only have to find what lies between them.
 
 Equal vectors are one node, so a vector with any number of copies neither fills its neighbours' lists nor cuts them off.
 """
@@ -20,13 +23,15 @@ from filmlens.llm.storage import Scratch
 from filmlens.llm.top_k import finite_vectors
 from filmlens.sources.tables import read_table
 
-SHARD_ROWS = 4096  # on average
+SHARD_ROWS = 16384  # on average
 NEIGHBOURS = 20
-ROUNDS = 5  # of NN-descent; recall is measured in the tests
-BEAM = 64
+LINKS = 3 * NEIGHBOURS  # of a vector at most, in both directions
+BEAM = 128  # recall is measured in the tests
+STEPS = 64  # vectors expanded at once
 ENTRIES = 32  # at least; each part of a graph that these don't lead to has one more
-QUERY_BLOCK = 512
-_GRAPH = "shard int, node int, near array<int>"
+ENTRY_SHARE = 4  # one vector in so many is an entry point
+QUERY_BLOCK = 8192  # queries that share a copy of each shard
+BATCH = 256  # queries that search together, and rows of a matrix product
 
 
 def _dense(rows: pd.Series) -> np.ndarray:
@@ -37,57 +42,35 @@ def _dense(rows: pd.Series) -> np.ndarray:
     return np.stack([np.pad(r, (0, width - len(r))) for r in rows])
 
 
-def _random_graph(nodes: pd.DataFrame) -> pd.DataFrame:
-    """First neighbours of each node of a shard."""
-    count = len(nodes)
-    rng = np.random.default_rng(int(nodes.shard.iloc[0]))
-    near = [np.setdiff1d(rng.integers(0, count, NEIGHBOURS), [k]).astype(np.int32) for k in nodes.node]
-    return pd.DataFrame({"shard": nodes.shard, "node": nodes.node, "near": near})
-
-
-def _nearest(candidates: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-    """The nearest candidates of each node of a shard."""
-    vectors = vectors.sort_values("node")
-    x = _dense(vectors.embedding).astype(np.float32)
+def neighbour_lists(x: np.ndarray) -> np.ndarray:
+    """A row of linked places for each row of x, in either direction; len(x) stands for none."""
     count = len(x)
-    if not count or not len(candidates):
-        return pd.DataFrame({"shard": [], "node": [], "near": []})
-    sizes = candidates.near.map(len).to_numpy()
-    pairs = np.unique(np.repeat(candidates.node.to_numpy(np.int64), sizes) * count + np.concatenate(candidates.near.to_list()))
-    a, b = pairs // count, pairs % count
-    a, b = a[a != b], b[a != b]
-    scores = np.concatenate([np.einsum("ij,ij->i", x[a[k : k + 100_000]], x[b[k : k + 100_000]]) for k in range(0, len(a), 100_000)] or [np.empty(0)])
-    order = np.lexsort((b, -scores, a))
-    a, b = a[order], b[order]
-    first = np.searchsorted(a, a)
-    kept = np.arange(len(a)) - first < NEIGHBOURS
-    a, b = a[kept], b[kept].astype(np.int32)
-    nodes, begins = np.unique(a, return_index=True)
-    return pd.DataFrame({"shard": int(vectors.shard.iloc[0]), "node": nodes.astype(np.int32), "near": np.split(b, begins[1:])})
-
-
-def _both_ways(graph: DataFrame) -> DataFrame:
-    """(shard, node, other) for each edge, from either end."""
-    edges = graph.select("shard", "node", F.explode("near").alias("other"))
-    return edges.union(edges.select("shard", F.col("other").alias("node"), F.col("node").alias("other")))
-
-
-def build_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """(shard, node, near) from ``nodes`` (shard, node, embedding), where node counts from 0 in each shard."""
-    by_shard = nodes.groupBy("shard")
-    graph = scratch.keep(nodes.select("shard", "node").groupBy("shard").applyInPandas(_random_graph, _GRAPH), "graph-0")
-    for k in range(ROUNDS):
-        beyond = graph.select("shard", F.col("node").alias("other"), "near")
-        candidates = _both_ways(graph).join(beyond, ["shard", "other"]) \
-                                      .select("shard", "node", F.concat("near", F.array("other")).alias("near"))
-        graph = scratch.keep(candidates.groupBy("shard").cogroup(by_shard).applyInPandas(_nearest, _GRAPH), f"graph-{k + 1}")
-    return graph
+    width = min(NEIGHBOURS, count - 1)
+    near = np.empty((count, width), np.int64)
+    for k in range(0, count, BATCH):
+        scores = x[k : k + BATCH] @ x.T
+        scores[np.arange(len(scores)), np.arange(k, k + len(scores))] = -np.inf
+        near[k : k + BATCH] = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width else 0
+    ends = np.repeat(np.arange(count), width), near.ravel()
+    a, b = np.divmod(np.unique(np.concatenate([ends[0] * count + ends[1], ends[1] * count + ends[0]])), count)
+    place = np.arange(len(a)) - np.searchsorted(a, a)
+    kept = place < LINKS
+    links = np.full((count, LINKS), count, np.int32)
+    links[a[kept], place[kept]] = b[kept]
+    return links
+
+
+def _linked(nodes: pd.DataFrame) -> pd.DataFrame:
+    """A shard with the links of each node."""
+    nodes = nodes.sort_values("node")
+    links = neighbour_lists(_dense(nodes.embedding).astype(np.float32))
+    return nodes.assign(near=[row[row < len(nodes)] for row in links])
 
 
 def entry_points(near: np.ndarray) -> np.ndarray:
-    """Places from which the neighbour lists lead to every row, ENTRIES of them evenly spaced."""
+    """Places from which the neighbour lists lead to every row, most of them evenly spaced."""
     count = len(near)
-    entries = np.unique(np.linspace(0, count - 1, min(ENTRIES, count)).astype(int))
+    entries = np.unique(np.linspace(0, count - 1, min(max(ENTRIES, count // ENTRY_SHARE), count)).astype(int))
     reached = np.zeros(count + 1, bool)
     reached[count] = True  # stands for no neighbour
     fresh, more = entries, []
@@ -103,67 +86,69 @@ def entry_points(near: np.ndarray) -> np.ndarray:
         fresh = np.array(more[-1:])
 
 
-def greedy_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _beam(beam: int, *tables: np.ndarray) -> list[np.ndarray]:
+    """The columns of the highest scores, which are the first table, in each row."""
+    best = np.argpartition(-tables[0], beam - 1, axis=1)[:, :beam]
+    return [np.take_along_axis(t, best, 1) for t in tables]
+
+
+def greedy_search(x: np.ndarray, near: np.ndarray, entries: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and scores of the k nearest found of each query; ``near`` has a row of neighbours for each row of x, len(x) for none.
 
-    All queries move on together, each from its own nearest vector that is not yet expanded.
+    All queries move on together, each from its own nearest vectors that are not yet expanded. A score of -inf marks no find.
     """
-    count, beam = len(x), max(BEAM, 2 * k)
-    seen = np.zeros((len(queries), count + 1), bool)
+    count, beam, asked = len(x), max(BEAM, 2 * k), len(queries)
+    near = np.vstack([near, np.full((1, near.shape[1]), count, near.dtype)])
+    seen = np.zeros((asked, count + 1), bool)
     seen[:, count] = True  # stands for no neighbour
-    entries = entry_points(near)
     seen[:, entries] = True
-    scores = queries @ x[entries].T
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
-    found, scores = entries[order], np.take_along_axis(scores, order, 1)
-    done = np.zeros(found.shape, bool)
-    rows = np.arange(len(queries))
-    while len(rows):
-        open_scores = np.where(done[rows], -np.inf, scores[rows])
-        best = open_scores.argmax(1)
-        going = open_scores[np.arange(len(rows)), best] > -np.inf
-        rows, best = rows[going], best[going]
-        if not len(rows):
-            break
-        done[rows, best] = True
-        others = near[found[rows, best]]
-        fresh = ~seen[rows[:, None], others]
-        seen[rows[:, None], others] = True
-        got = np.where(fresh, np.einsum("qkd,qd->qk", x[np.minimum(others, count - 1)], queries[rows]), -np.inf)
-        if found.shape[1] < beam + near.shape[1]:
-            more = beam + near.shape[1] - found.shape[1]
-            found = np.pad(found, ((0, 0), (0, more)))
-            scores = np.pad(scores, ((0, 0), (0, more)), constant_values=-np.inf)
-            done = np.pad(done, ((0, 0), (0, more)), constant_values=True)
-        order = np.argsort(-scores[rows], axis=1, kind="stable")[:, :beam]
-        for table, new in ((found, others), (done, ~fresh), (scores, got)):
-            table[rows] = np.concatenate([np.take_along_axis(table[rows], order, 1), new], 1)
+    nothing = np.full((asked, beam), -np.inf, np.float32)
+    scores = np.concatenate([nothing, queries @ x[entries].T], 1)
+    found = np.concatenate([np.full((asked, beam), count), np.broadcast_to(entries, (asked, len(entries)))], 1)
+    scores, found = _beam(beam, scores, found)
+    done = found == count
+    while not done.all():
+        _, steps = _beam(STEPS, np.where(done, -np.inf, scores), np.broadcast_to(np.arange(beam), done.shape))
+        nodes = np.where(np.take_along_axis(done, steps, 1), count, np.take_along_axis(found, steps, 1))
+        np.put_along_axis(done, steps, True, 1)
+        fresh = np.zeros_like(seen)
+        fresh[np.arange(asked)[:, None], near[nodes].reshape(asked, -1)] = True
+        fresh &= ~seen
+        seen |= fresh
+        rows, others = np.divmod(np.flatnonzero(fresh), count + 1)
+        got = np.einsum("ij,ij->i", x[others], queries[rows])
+        better = got > scores.min(1)[rows]
+        rows, others, got = rows[better], others[better], got[better]
+        if len(rows):
+            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            more = np.full((asked, place.max() + 1), -np.inf, np.float32), np.full((asked, place.max() + 1), count)
+            more[0][rows, place], more[1][rows, place] = got, others
+            scores, found, done = _beam(beam, *(np.concatenate(t, 1) for t in ((scores, more[0]), (found, more[1]), (done, more[1] == count))))
     order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
     return np.take_along_axis(found, order, 1), np.take_along_axis(scores, order, 1)
 
 
 def _searcher(k: int):
     def search(queries: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+        out = [pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
         if not len(queries) or not len(nodes):
-            return empty
+            return out[0]
         nodes = nodes.sort_values("node")
-        count = len(nodes)
-        ends = [np.repeat(np.arange(count), nodes.near.map(len)), np.concatenate(nodes.near.to_list()).astype(int)]
-        a, b = np.concatenate(ends), np.concatenate(ends[::-1])
-        pairs = np.unique(a * count + b)
-        a, b = pairs // count, pairs % count
-        place = np.arange(len(a)) - np.searchsorted(a, a)
-        kept = place < 3 * NEIGHBOURS
-        near = np.full((count, 3 * NEIGHBOURS), count)
-        near[a[kept], place[kept]] = b[kept]
+        count, sizes = len(nodes), nodes.near.map(len).to_numpy()
+        near = np.full((count, LINKS), count, np.int32)
+        near[np.arange(LINKS) < sizes[:, None]] = np.concatenate(nodes.near.to_list())
+        entries, ids = entry_points(near), nodes.vec_id.to_numpy()
         both = _dense(pd.concat([nodes.embedding, queries.embedding]))
-        x, asked, ids = both[:count], both[count:], nodes.vec_id.to_numpy()
-        found, scores = greedy_search(x.astype(np.float32), near, asked.astype(np.float32), k)
-        rows, columns = np.nonzero(scores > -np.inf)
-        at = found[rows, columns]
-        exact = [float(np.dot(asked[r], x[c])) for r, c in zip(rows, at)]
-        return pd.DataFrame({"query_id": queries.vec_id.to_numpy()[rows], "vec_id": ids[at], "score": exact})
+        x, asked = both[:count], both[count:]
+        rough = x.astype(np.float32)
+        for begin in range(0, len(asked), BATCH):
+            batch = asked[begin : begin + BATCH]
+            found, scores = greedy_search(rough, near, entries, batch.astype(np.float32), k)
+            rows, columns = np.nonzero(scores > -np.inf)
+            at = found[rows, columns]
+            exact = [float(np.dot(batch[r], x[c])) for r, c in zip(rows, at)]
+            out.append(pd.DataFrame({"query_id": queries.vec_id.to_numpy()[begin + rows], "vec_id": ids[at], "score": exact}))
+        return pd.concat(out)
     return search
 
 
@@ -185,15 +170,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     shards = max(1, round(heads.count() / SHARD_ROWS))
     heads = heads.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     nodes = heads.withColumn("node", (F.row_number().over(Window.partitionBy("shard").orderBy("vec_id")) - 1).cast("int"))
-    nodes = scratch.keep(nodes, "nodes")
-    graph = build_graph(nodes.select("shard", "node", "embedding"), scratch)
+    # A count of partitions given here is kept; small tables would else be searched by a task or two.
+    graph = nodes.repartition(4 * shards, "shard").groupBy("shard").applyInPandas(_linked, "vec_id long, embedding array<double>, shard int, node int, near array<int>")
+    graph = scratch.keep(graph, "graph")
 
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("shard", every)
-    held = nodes.join(graph, ["shard", "node"], "left").withColumn("near", F.coalesce("near", F.array().cast("array<int>"))) \
-                .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")) \
+    held = graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked, held = (side.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block") for side in (asked, held))
+    found = asked.cogroup(held) \
                  .applyInPandas(_searcher(k + 1), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1).drop("rank")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlens.llm.components import component_labels
-from filmlens.llm.neighbour_graph import nearest_neighbours
+from filmlens.llm.neighbour_graph import SHARD_ROWS, entry_points, greedy_search, nearest_neighbours, neighbour_lists
 from filmlens.llm.ngram_join import ngram_components, possible
 from filmlens.llm.top_k import finite_vectors, top_products
 
@@ -120,3 +120,16 @@ def test_neighbours_in_tight_clusters(spark):
     scores[queries, range(len(queries))] = -1
     wanted = {(q, int(i)) for q, column in zip(queries, np.argsort(-scores, axis=0)[:20].T) for i in column}
     assert len(wanted & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(wanted)
+
+
+def test_a_whole_shard_is_searched_at_once():
+    rng = np.random.default_rng(2)
+    rows = rng.normal(size=(SHARD_ROWS, 64)).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    queries = rng.normal(size=(100, 64)).astype(np.float32)
+    near = neighbour_lists(rows)
+    found, scores = greedy_search(rows, near, entry_points(near), queries, 20)
+    wanted = np.argsort(-(queries @ rows.T), axis=1)[:, :20]
+    assert SHARD_ROWS >= 10_000  # each query visits every shard, so small ones make large tables slow
+    assert sum(len(set(a) & set(b)) for a, b in zip(found, wanted)) >= 0.9 * wanted.size
+    assert np.allclose(scores, np.take_along_axis(queries @ rows.T, found, 1), atol=1e-5)
