@@ -101,3 +101,14 @@ def test_few_pairs_are_scored():
     for title, counts in zip(asked, letter_counts(asked)):
         index.best(title, counts, 80)
     assert index.scored < 0.01 * 200 * 2800
+
+
+def test_titles_of_any_length_are_matched_together():
+    rng = random.Random(4)
+    titles = ["".join(rng.choices("abcdé 𝄞", k=rng.choice((1, 5, 30, 63, 64, 65, 150)))) for _ in range(120)]
+    asked, index = titles[:30], TitleIndex(titles[30:])
+    top, lefts, rights = index.best_of_all(asked, letter_counts(asked), 0)
+    for k, title in enumerate(asked):
+        scores = {other: 200.0 * brute_lcs(title, other) / (len(title) + len(other)) for other in titles[30:]}
+        assert top[k] == max(scores.values())
+        assert {index.titles[j] for j in rights[lefts == k]} == {t for t, s in scores.items() if s == top[k] > 0}
