@@ -96,7 +96,8 @@ def merge_with_fuzzy_fallback(titles: DataFrame, ratings: DataFrame, has_rating_
         lt = left_over.where(F.col("title").isNotNull() & (F.col("title") != "")) \
                       .withColumn("s", token_sorted(F.col("title"))).withColumn("blk", F.lit(0))
         rt = right_over.withColumn("s", token_sorted(F.col("rating_title"))).withColumn("blk", F.lit(0))
-        best = best_scores(lt, rt, 0 if with_review else threshold)
+        # Titles, unmatched ones and the review all need the matches; stored, they are searched once.
+        best = best_scores(lt, rt, 0 if with_review else threshold).checkpoint()
         # Among rating rows of the tied best strings, the lowest line_no wins.
         best_rows = best.join(rt.withColumnRenamed("s", "rs").drop("blk"), "rs") \
             .groupBy("ls").agg(F.max("score").alias("score"),

@@ -61,3 +61,9 @@ def test_exported_reports_hold_the_same(spark, linked):
     folder, _, review, unmatched, dropped = linked
     counts = {r.report: r["count"] for r in reception.quality_reports_export(spark, folder).groupBy("report").count().collect()}
     assert [counts.get(f"imdb_{k}", 0) for k in ("fuzzy_review", "unmatched", "genre_rejects")] == [len(review), len(unmatched), dropped]
+
+
+def test_titles_are_searched_once(spark, sf0001):
+    merge = sources.imdb_tables(spark, sf0001, with_review=True).merge
+    for table in (merge.rated, merge.unmatched, merge.review):
+        assert "CoGroups" not in table._jdf.queryExecution().sparkPlan().toString()
